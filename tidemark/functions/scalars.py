@@ -71,3 +71,28 @@ def string_add(col: Union[str, Column], value: str, location: str = "append") ->
     if location == "prepend":
         return F.concat(F.lit(value), column)
     raise ValueError(f"location must be 'append' or 'prepend', not {location!r}")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_micros(col: Union[str, Column]) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, ignoring time zones."""
+    column = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), column)
+
+
+def wall_clock_to_instant(col: Union[str, Column]) -> Column:
+    """The instant whose UTC reading is the given wall-clock time.
+
+    Event-time operators such as watermarks need an instant; mapping the wall
+    clock onto UTC keeps hour windows aligned to the written hours whatever
+    the session time zone.
+    """
+    return F.timestamp_micros(wall_clock_micros(col))
+
+
+def instant_to_wall_clock(col: Union[str, Column]) -> Column:
+    """Inverse of :func:`wall_clock_to_instant`: the UTC reading, without zone."""
+    column = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(column), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -22,9 +22,13 @@ the per-chunk sort against the size of the summary.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import wall_clock_micros
+
 DEFAULT_CHUNK_SECONDS = 3600
 
 
@@ -34,20 +38,25 @@ def sessionize(
     time: str,
     gap_seconds: int = 1800,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    weight: Optional[str] = None,
 ) -> DataFrame:
     """One row per session: key, session_no (from 1 in time order), start, end, events.
 
     A session starts at a key's first row and wherever the time since the
     previous row is strictly more than ``gap_seconds``. Rows with a NULL key
-    or time are ignored; repeated rows count.
+    or time are ignored; repeated rows count. With ``weight``, each row
+    stands for that many events (as rows pre-counted per key and time).
     """
     gap_us = int(gap_seconds) * 1_000_000
     chunk_us = int(chunk_seconds) * 1_000_000
-    # Microseconds since the epoch of the wall-clock value: no time zone is involved.
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("t"))
+    micros = wall_clock_micros(F.col("t"))
     rows = (
         events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .select(F.col(key).alias("k"), F.col(time).alias("t"))
+        .select(
+            F.col(key).alias("k"),
+            F.col(time).alias("t"),
+            (F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")).alias("w"),
+        )
         .withColumn("us", micros)
         .withColumn("chunk", F.floor(F.col("us") / F.lit(chunk_us)))
     )
@@ -83,7 +92,7 @@ def sessionize(
         .agg(
             F.min("t").alias("session_start"),
             F.max("t").alias("session_end"),
-            F.count(F.lit(1)).alias("events"),
+            F.sum("w").alias("events"),
         )
         .withColumnRenamed("k", key)
     )
