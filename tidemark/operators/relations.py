@@ -108,26 +108,53 @@ def run_hooks(spark: SparkSession, hooks: Iterable[Hook], this: str) -> None:
             spark.sql(hook.replace("{this}", quote_name(this)))
 
 
+def table_property(spark: SparkSession, table: str, key: str) -> Optional[str]:
+    """A table property's value, or None when the table or the property is absent."""
+    if relation_kind(spark, table) != "table":
+        return None
+    for row in spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect():
+        if row[0] == key:
+            return row[1]
+    return None
+
+
+def set_table_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
+    props = ", ".join(
+        "'{}' = '{}'".format(k.replace("'", "\\'"), str(v).replace("'", "\\'"))
+        for k, v in properties.items()
+    )
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({props})")
+
+
+def unset_table_property(spark: SparkSession, table: str, key: str) -> None:
+    escaped = key.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {quote_name(table)} UNSET TBLPROPERTIES IF EXISTS ('{escaped}')")
+
+
+Properties = Union[None, dict[str, str], Callable[[], dict[str, str]]]
+
+
 def write_new_table(
     df: DataFrame,
     name: str,
     *,
     partition_by: Sequence[str] = (),
-    properties: Optional[dict[str, str]] = None,
+    properties: Properties = None,
 ) -> None:
-    """Write a DataFrame as a new managed Parquet table; fails if the name is taken."""
+    """Write a DataFrame as a new managed Parquet table; fails if the name is taken.
+
+    ``properties`` may be a function, called after the write, for values that
+    the write itself observes.
+    """
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     df.sparkSession.catalog.refreshTable(name)
+    if callable(properties):
+        properties = properties()
     if properties:
-        spark = df.sparkSession
-        props = ", ".join(
-            "'{}' = '{}'".format(k.replace("'", "\\'"), str(v).replace("'", "\\'"))
-            for k, v in properties.items()
-        )
-        spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({props})")
+        set_table_properties(df.sparkSession, name, properties)
 
 
 def swap_in(spark: SparkSession, name: str, new: str) -> None:
@@ -151,7 +178,7 @@ def replace_table(
     df: DataFrame,
     *,
     partition_by: Sequence[str] = (),
-    properties: Optional[dict[str, str]] = None,
+    properties: Properties = None,
 ) -> DataFrame:
     """Store ``df`` as table ``name``, replacing any table or view of that name.
 

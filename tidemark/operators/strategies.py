@@ -93,20 +93,30 @@ def batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.where(_all_keys_present(keys)).select(*keys).distinct()
 
 
-def repeated_matching_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target keys that occur in two or more batch rows: the rows a merge cannot settle."""
-    repeated = (
+def repeated_batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Non-NULL key tuples that occur in two or more batch rows."""
+    return (
         batch.where(_all_keys_present(keys))
         .groupBy(*keys)
         .count()
         .where(F.col("count") > 1)
         .select(*keys)
     )
-    return target.select(*keys).join(repeated, list(keys), "left_semi").distinct()
+
+
+def repeated_matching_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target keys that occur in two or more batch rows: the rows a merge cannot settle."""
+    return target.select(*keys).join(repeated_batch_keys(batch, keys), list(keys), "left_semi").distinct()
 
 
 def check_merge_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Raise DuplicateBatchKey if the merge would be ambiguous."""
+    """Raise DuplicateBatchKey if the merge would be ambiguous.
+
+    The batch alone is checked first; the target is read only when the batch
+    repeats a key at all.
+    """
+    if not repeated_batch_keys(batch, keys).limit(1).collect():
+        return
     sample = repeated_matching_keys(target, batch, keys).limit(5).collect()
     if sample:
         shown = ", ".join(str(tuple(r)) for r in sample)

@@ -233,7 +233,7 @@ def stage_batch(spark: SparkSession, source_folder: str) -> DataFrame:
     batch = past_mark(
         _five(project, "event_increment"), "event_time", current_mark(spark.table(target), "event_time")
     ).withColumn("loaded_at", load_time_literal())
-    staged = stage(spark, target, batch)
+    staged = stage(spark, target, batch).frame
     try:
         aligned = align(staged, spark.table(target).schema)
         check_merge_batch(spark.table(target), aligned, ["event_id"])
@@ -307,10 +307,15 @@ def daily_incremental_replay(spark: SparkSession, source_folder: str) -> DataFra
     """
     project = EventProject(spark, source_folder, "replay")
     feed = project.source("event_log")
-    upload_day = F.to_date("server_upload_time")
     for day in upload_dates(feed):
-        loaded_at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
-        load_events(project, feed.where(upload_day == F.lit(day)), loaded_at)
+        next_day = day + dt.timedelta(days=1)
+        loaded_at = dt.datetime.combine(next_day, dt.time(0), tzinfo=dt.timezone.utc)
+        # A range on the raw column reaches the Parquet scan as a pushed filter.
+        rows = feed.where(
+            (F.col("server_upload_time") >= typed_literal(dt.datetime.combine(day, dt.time(0)), T.TimestampNTZType()))
+            & (F.col("server_upload_time") < typed_literal(dt.datetime.combine(next_day, dt.time(0)), T.TimestampNTZType()))
+        )
+        load_events(project, rows, loaded_at)
     return project.ref("events_incremental")
 
 

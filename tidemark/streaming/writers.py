@@ -19,18 +19,7 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.relations import quote_name, relation_kind, replace_table, write_new_table
-
-
-def table_property(spark: SparkSession, table: str, key: str) -> Optional[str]:
-    """A table property's value, or None when the table or the property is absent."""
-    if relation_kind(spark, table) != "table":
-        return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()
-    for row in rows:
-        if row[0] == key:
-            return row[1]
-    return None
+from tidemark.operators.relations import relation_kind, replace_table, table_property, write_new_table
 
 
 class SwapWriter:
