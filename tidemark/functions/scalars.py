@@ -77,9 +77,20 @@ _EPOCH = "1970-01-01 00:00:00"
 
 
 def wall_clock_micros(col: Union[str, Column]) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, ignoring time zones."""
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone.
+
+    Built from the date and the time of day, which Spark reads from the
+    value alone; ``timestamp_diff`` would instead pass through the session
+    time zone and misplace wall-clock times around daylight-saving changes.
+    """
     column = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), column)
+    seconds = F.date_part(F.lit("SECOND"), column)
+    return (
+        F.unix_date(F.to_date(column)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(column).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(column).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def wall_clock_to_instant(col: Union[str, Column]) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.scalars import wall_clock_micros
 from tidemark.functions.json_fields import integer_field, number_field, parse_object, string_field
 from tidemark.operators.dedupe import latest_per_key
 from tidemark.operators.sessions import sessionize
@@ -205,7 +206,7 @@ def daily_revenue(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def upload_lag_seconds() -> Column:
     """Seconds from event time to server upload time, from wall-clock values."""
-    return F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("server_upload_time")).cast("double") / 1e6
+    return (wall_clock_micros("server_upload_time") - wall_clock_micros("event_time")).cast("double") / 1e6
 
 
 def approx_upload_lag_quantiles(
