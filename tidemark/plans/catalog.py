@@ -74,6 +74,28 @@ SELECT table_catalog, upper(table_schema) AS schema_key, upper(table_name) AS na
 FROM tables_meta GROUP BY 1, 2, 3 HAVING count(DISTINCT (table_schema, table_name)) > 1
 """
 
+CATALOG_SPARK_TYPES_SQL = rf"""
+SELECT table_catalog, table_schema, table_name, column_name, ordinal_position, label,
+  CASE
+    WHEN label IN ('VARCHAR', 'CHAR', 'CHARACTER', 'TIME') OR label LIKE 'VARCHAR(%' OR label LIKE 'CHAR(%' THEN 'string'
+    WHEN label IN ('BINARY', 'VARBINARY') THEN 'binary'
+    WHEN upper(trim(data_type)) IN ('INTEGER', 'INT', 'BIGINT', 'SMALLINT', 'TINYINT', 'BYTEINT') THEN 'bigint'
+    WHEN label = 'NUMBER' THEN format('decimal({{}},{{}})', coalesce(numeric_precision, 38), coalesce(numeric_scale, 0))
+    WHEN regexp_matches(label, '^(NUMERIC|DECIMAL|NUMBER)\s*\(\s*[0-9]+\s*(,\s*[0-9]+\s*)?\)$') THEN
+      format('decimal({{}},{{}})', regexp_extract(label, '\(\s*([0-9]+)', 1),
+             coalesce(nullif(regexp_extract(label, ',\s*([0-9]+)', 1), ''), '0'))
+    WHEN label = 'FLOAT' THEN 'double'
+    WHEN label = 'BOOLEAN' THEN 'boolean'
+    WHEN label = 'DATE' THEN 'date'
+    WHEN label = 'TIMESTAMP_NTZ' THEN 'timestamp_ntz'
+    WHEN label IN ('TIMESTAMP_LTZ', 'TIMESTAMP_TZ') THEN 'timestamp'
+    WHEN label = 'VARIANT' THEN 'variant'
+    WHEN label = 'OBJECT' THEN 'map<string,variant>'
+    WHEN label = 'ARRAY' THEN 'array<variant>'
+  END AS spark_type
+FROM (SELECT *, {_LABEL} AS label FROM columns_meta)
+"""
+
 CATALOG_DOCS_GENERATE_SQL = """
 SELECT t.table_catalog AS table_database, t.table_schema, t.table_name, t.table_type,
        c.column_name, c.ordinal_position AS column_index, c.data_type AS column_type

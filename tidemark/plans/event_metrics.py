@@ -25,7 +25,10 @@ from tidemark.sources import EVENT_LOG_SCHEMA
 DEDUPE_EVENT_RESENDS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id
-     ORDER BY server_upload_time DESC, event_properties DESC NULLS LAST) AS rn
+     ORDER BY server_upload_time DESC, event_properties DESC NULLS LAST, event_type DESC NULLS LAST,
+              user_id DESC NULLS LAST, event_time DESC NULLS LAST, platform DESC NULLS LAST,
+              device_id DESC NULLS LAST, session_id DESC NULLS LAST, country DESC NULLS LAST,
+              app_version DESC NULLS LAST, revenue DESC NULLS LAST) AS rn
   FROM event_log WHERE event_id IS NOT NULL) WHERE rn = 1
 UNION ALL SELECT * FROM event_log WHERE event_id IS NULL
 """

@@ -61,6 +61,22 @@ WHERE event_id IS NOT NULL
 """
 
 
+_GOOD = EXPORT_VALIDATE_QUARANTINE_SQL
+EXPORT_MERGE_INTO_EVENTS_SQL = f"""
+WITH b AS (SELECT event_id, event_type, user_id, event_time, event_properties FROM ({_GOOD}))
+SELECT event_id, event_type, user_id, event_time, event_properties,
+       TIMESTAMPTZ '2024-04-01 06:00:00+00' AS loaded_at FROM event_log
+WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM b)
+UNION ALL
+SELECT b.event_id, b.event_type, b.user_id, b.event_time, b.event_properties,
+       TIMESTAMPTZ '2024-04-08 06:00:00+00'
+FROM event_log t JOIN b ON t.event_id = b.event_id
+UNION ALL
+SELECT event_id, event_type, user_id, event_time, event_properties, TIMESTAMPTZ '2024-04-08 06:00:00+00'
+FROM b WHERE event_id NOT IN (SELECT event_id FROM event_log WHERE event_id IS NOT NULL)
+"""
+
+
 def conform_export(lines: DataFrame) -> DataFrame:
     """The export with event_id and user_id as bigint, event_time as timestamp, revenue as double."""
     return lines.select(

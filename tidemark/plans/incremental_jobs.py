@@ -299,14 +299,12 @@ def upload_dates(events: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
-def daily_incremental_replay(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Replay the feed one upload day at a time through the incremental merge.
+def replay_by_upload_day(project: EventProject, feed: DataFrame) -> DataFrame:
+    """Load a feed through the incremental merge one upload day at a time, in date order.
 
     Each run reads that day's rows, is cut at the target's mark, merged on
     event_id and stamped with midnight UTC at the end of its upload date.
     """
-    project = EventProject(spark, source_folder, "replay")
-    feed = project.source("event_log")
     for day in upload_dates(feed):
         next_day = day + dt.timedelta(days=1)
         loaded_at = dt.datetime.combine(next_day, dt.time(0), tzinfo=dt.timezone.utc)
@@ -319,6 +317,12 @@ def daily_incremental_replay(spark: SparkSession, source_folder: str) -> DataFra
     return project.ref("events_incremental")
 
 
+def daily_incremental_replay(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Replay the event feed one upload day at a time through the incremental merge."""
+    project = EventProject(spark, source_folder, "replay")
+    return replay_by_upload_day(project, project.source("event_log"))
+
+
 def check_unique(spark: SparkSession, source_folder: str) -> DataFrame:
     """event_id values loaded more than once, with their counts."""
     project = EventProject(spark, source_folder, "unique")

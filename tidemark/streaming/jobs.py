@@ -30,7 +30,8 @@ STREAM_EVENTS_UPSERT_SQL = f"""
 WITH a AS (SELECT {_UPSERT_COLS} FROM event_log UNION ALL SELECT {_UPSERT_COLS} FROM event_increment)
 SELECT {_UPSERT_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id
-    ORDER BY server_upload_time DESC, event_properties DESC NULLS LAST) AS rn
+    ORDER BY server_upload_time DESC, event_properties DESC NULLS LAST, event_type DESC NULLS LAST,
+             user_id DESC NULLS LAST, event_time DESC NULLS LAST) AS rn
   FROM a WHERE event_id IS NOT NULL) WHERE rn = 1
 UNION ALL SELECT {_UPSERT_COLS} FROM a WHERE event_id IS NULL
 """
@@ -38,7 +39,10 @@ UNION ALL SELECT {_UPSERT_COLS} FROM a WHERE event_id IS NULL
 STREAM_DEDUPE_EVENT_ID_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id
-    ORDER BY server_upload_time ASC, event_properties ASC NULLS FIRST) AS rn
+    ORDER BY server_upload_time ASC, event_properties ASC NULLS FIRST, event_type ASC NULLS FIRST,
+             user_id ASC NULLS FIRST, event_time ASC NULLS FIRST, platform ASC NULLS FIRST,
+             device_id ASC NULLS FIRST, session_id ASC NULLS FIRST, country ASC NULLS FIRST,
+             app_version ASC NULLS FIRST, revenue ASC NULLS FIRST) AS rn
   FROM event_increment WHERE event_id IS NOT NULL) WHERE rn = 1
 UNION ALL SELECT * FROM event_increment WHERE event_id IS NULL
 """
