@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.relations import property_key
+
 
 def typed_literal(value: Any, data_type: T.DataType) -> Column:
     """A literal of exactly ``data_type``, independent of the session time zone."""
@@ -40,7 +42,7 @@ def high_water_mark(target: DataFrame, source: DataFrame, column: str) -> DataFr
 
 def mark_property(column: str) -> str:
     """Name of the table property holding a table's high-water mark on ``column``."""
-    return f"tidemark.mark.{column.lower()}"
+    return property_key("mark", column.lower())
 
 
 # Types whose values survive a round trip through text exactly.

@@ -11,6 +11,7 @@ whole table once a job starts again.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable, Iterable, Optional, Sequence, Union
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,16 @@ def run_hooks(spark: SparkSession, hooks: Iterable[Hook], this: str) -> None:
             spark.sql(hook.replace("{this}", quote_name(this)))
 
 
+def property_key(kind: str, name: str) -> str:
+    """A table property key for ``name``.
+
+    Spark hides property values whose key matches its redaction pattern
+    (words such as 'url' or 'token', even inside 'hourly'), so the name enters
+    the key only as a hex digest.
+    """
+    return f"tidemark.{kind}.{hashlib.sha1(name.encode('utf-8')).hexdigest()[:16]}"
+
+
 def table_property(spark: SparkSession, table: str, key: str) -> Optional[str]:
     """A table property's value, or None when the table or the property is absent."""
     if relation_kind(spark, table) != "table":

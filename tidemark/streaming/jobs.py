@@ -241,9 +241,12 @@ def ingest_export_stream(project: EventProject, folder: str, good_table: str, qu
     stream = read_files(spark, folder, EXPORT_TEXT_SCHEMA, pattern=pattern, files_per_batch=files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        for table in (good_table, quarantine_table):
+            session.catalog.refreshTable(table)
         judged = classify_lines(batch)
-        stored = spark.table(good_table).select("source_file", "line_no").unionByName(
-            spark.table(quarantine_table).select("source_file", "line_no"))
+        stored = session.table(good_table).select("source_file", "line_no").unionByName(
+            session.table(quarantine_table).select("source_file", "line_no"))
         fresh = judged.join(stored, ["source_file", "line_no"], "left_anti")
         fresh.where(F.col("reason").isNull()).select(*TEXT_COLUMNS).write.insertInto(good_table)
         fresh.where(F.col("reason").isNotNull()).select(

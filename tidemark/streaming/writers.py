@@ -19,7 +19,7 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.relations import relation_kind, replace_table, table_property, write_new_table
+from tidemark.operators.relations import property_key, relation_kind, replace_table, table_property, write_new_table
 
 
 class SwapWriter:
@@ -34,7 +34,7 @@ class SwapWriter:
                  stream_name: str):
         self.table = table
         self.apply = apply
-        self.key = f"tidemark.stream.{stream_name}.batch"
+        self.key = property_key("stream", stream_name)
 
     def applied_through(self, spark: SparkSession) -> int:
         value = table_property(spark, self.table, self.key)
