@@ -119,3 +119,26 @@ def test_recover_after_interrupted_replacement(spark, ws, stop):
     assert spark.table(name).count() == expected
     assert relation_kind(spark, building_name(name)) is None
     assert relation_kind(spark, set_aside_name(name)) is None
+
+
+def test_post_hooks_skipped_when_the_write_fails(spark, ws):
+    name, ran = ws.table("t"), []
+    failing = spark.range(3).select((F.col("id") / F.lit(0)).cast("int").alias("id"))
+    with pytest.raises(Exception):
+        materialize_table(
+            spark, name, failing,
+            pre_outside=[lambda s, n: ran.append("pre_outside")],
+            pre_inside=[lambda s, n: ran.append("pre_inside")],
+            post_inside=[lambda s, n: ran.append("post_inside")],
+            post_outside=[lambda s, n: ran.append("post_outside")],
+        )
+    assert ran == ["pre_outside", "pre_inside"]
+    assert relation_kind(spark, name) is None
+
+
+def test_sql_hooks_see_the_target_name(spark, ws):
+    name, audit = ws.table("t"), ws.table("audit")
+    spark.sql(f"CREATE TABLE {quote_name(audit)} (n BIGINT) USING parquet")
+    materialize_table(spark, name, "SELECT 1 AS x UNION ALL SELECT 2",
+                      post_outside=[f"INSERT INTO {quote_name(audit)} SELECT count(*) FROM {{this}}"])
+    assert spark.table(audit).first().n == 2

@@ -113,3 +113,20 @@ def test_export_ingest_takes_each_line_once(spark, ws):
     ingest_export_stream(project, landing, good, bad, ws.checkpoint("x"), files_per_batch=1)
     assert sorted((r.line_no, r.event_id, r.revenue) for r in spark.table(good).collect()) == [(2, 10, None), (5, 12, 2.5)]
     assert sorted((r.line_no, r.reason) for r in spark.table(bad).collect()) == [(3, "event_id"), (4, "event_time")]
+
+
+def test_export_ingest_restart_neither_loses_nor_repeats(spark, ws):
+    project = EventProject(spark, "/unused", workspace=ws)
+    landing, checkpoint = ws.folder("landing"), ws.checkpoint("x")
+    good, bad = ws.table("good"), ws.table("bad")
+
+    def lines(f, n):
+        return [(f, i, str(100 * n + i), "view", "7", "2024-01-01 10:00:00", "{}", "Web", None) for i in range(2, 6)]
+
+    spark.createDataFrame(lines("a.csv", 1), EXPORT_TEXT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    ingest_export_stream(project, landing, good, bad, checkpoint, files_per_batch=1)
+    forget_last_commit(checkpoint)
+    spark.createDataFrame(lines("b.csv", 2), EXPORT_TEXT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    ingest_export_stream(project, landing, good, bad, checkpoint, files_per_batch=1)
+    keys = sorted((r.source_file, r.line_no) for r in spark.table(good).collect())
+    assert keys == sorted([("a.csv", i) for i in range(2, 6)] + [("b.csv", i) for i in range(2, 6)])

@@ -247,11 +247,15 @@ def ingest_export_stream(project: EventProject, folder: str, good_table: str, qu
         judged = classify_lines(batch)
         stored = session.table(good_table).select("source_file", "line_no").unionByName(
             session.table(quarantine_table).select("source_file", "line_no"))
-        fresh = judged.join(stored, ["source_file", "line_no"], "left_anti")
-        fresh.where(F.col("reason").isNull()).select(*TEXT_COLUMNS).write.insertInto(good_table)
-        fresh.where(F.col("reason").isNotNull()).select(
-            "source_file", "line_no", *[f"raw_{c}" for c in TEXT_COLUMNS[2:]], "reason"
-        ).write.insertInto(quarantine_table)
+        # Judged once, read by both writes; a lost cached block is recomputed from the batch.
+        fresh = judged.join(stored, ["source_file", "line_no"], "left_anti").persist()
+        try:
+            fresh.where(F.col("reason").isNull()).select(*TEXT_COLUMNS).write.insertInto(good_table)
+            fresh.where(F.col("reason").isNotNull()).select(
+                "source_file", "line_no", *[f"raw_{c}" for c in TEXT_COLUMNS[2:]], "reason"
+            ).write.insertInto(quarantine_table)
+        finally:
+            fresh.unpersist()
 
     run_to_end(stream, write, checkpoint, tables=(good_table, quarantine_table))
 
