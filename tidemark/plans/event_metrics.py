@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,8 +140,9 @@ def weekly_retention(
     """Users active per cohort week (week of first event) and weeks since.
 
     Events are first reduced to distinct (user, week) pairs with a map-side
-    combined aggregation, so the cohort join sees at most one row per user
-    and week however active a user is.
+    combined aggregation; the cohort week is then the least week of each
+    user's pairs, taken with a window over at most one row per user and
+    week, so the feed is scanned once however active a user is.
     """
     events = EventProject(spark, source_folder, "retention").source("event_log")
     lo = F.lit(start).cast("timestamp_ntz")
@@ -151,9 +152,9 @@ def weekly_retention(
         .select("user_id", monday_of(event_date()).alias("week"))
         .distinct()
     )
-    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
     return (
-        weeks.join(cohorts, "user_id")
+        weeks.withColumn("cohort_week", cohort)
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
         .agg(F.count(F.lit(1)).alias("users"))
     )

@@ -359,14 +359,12 @@ def late_event_skip_report(spark: SparkSession, source_folder: str) -> DataFrame
         F.when(F.col("event_time").isNull(), "null_time").otherwise("not_after_mark").alias("reason"),
         "event_id",
     )
-    ids = skipped.where(F.col("event_id").isNotNull()).distinct()
     # Stream the feed past the (small) set of skipped ids, rather than the reverse.
-    seen = feed.select("event_id").join(ids.select("event_id").distinct(), "event_id", "left_semi").distinct()
-    known = ids.join(seen, "event_id", "left_semi")
-    counts = skipped.groupBy("reason").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("event_id").alias("event_ids")
-    )
-    known_counts = known.groupBy("reason").agg(F.count(F.lit(1)).alias("known_ids"))
-    return counts.join(known_counts, "reason", "left").select(
-        "reason", "n_rows", "event_ids", F.coalesce("known_ids", F.lit(0)).cast("bigint").alias("known_ids")
+    skipped_ids = skipped.where(F.col("event_id").isNotNull()).select("event_id").distinct()
+    seen = feed.select("event_id").join(skipped_ids, "event_id", "left_semi").distinct()
+    flagged = skipped.join(seen.withColumn("known", F.lit(True)), "event_id", "left")
+    return flagged.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("event_id").alias("event_ids"),
+        F.countDistinct(F.when(F.col("known"), F.col("event_id"))).alias("known_ids"),
     )
