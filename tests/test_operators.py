@@ -30,8 +30,11 @@ def brute_sessions(rows, gap):
     return out
 
 
-@pytest.mark.parametrize("chunk_seconds", [60, 600, 3600, 86400])
-def test_sessionize_matches_brute_force(spark, chunk_seconds):
+@pytest.mark.parametrize("chunk_seconds,rows_per_piece,max_broadcast", [
+    (60, 10**6, 10**5), (600, 10**6, 10**5), (3600, 10**6, 10**5), (86400, 10**6, 10**5),
+    (3600, 7, 10**5), (86400, 3, 10**5), (3600, 7, 0),
+])
+def test_sessionize_matches_brute_force(spark, chunk_seconds, rows_per_piece, max_broadcast):
     rng = random.Random(7)
     base = dt.datetime(2024, 1, 1)
     rows = []
@@ -43,7 +46,8 @@ def test_sessionize_matches_brute_force(spark, chunk_seconds):
     rows += [(4, base), (4, base + dt.timedelta(minutes=30)), (4, base + dt.timedelta(minutes=60, microseconds=1))]
     rows += rows[:20]
     df = spark.createDataFrame(rows, "user_id bigint, t timestamp_ntz")
-    got = {tuple(r) for r in sessionize(df, "user_id", "t", 1800, chunk_seconds).collect()}
+    got = {tuple(r) for r in sessionize(df, "user_id", "t", 1800, chunk_seconds,
+                                         rows_per_piece=rows_per_piece, max_broadcast_pieces=max_broadcast).collect()}
     assert got == brute_sessions(rows, 1800)
 
 

@@ -58,6 +58,6 @@ def test_version_pick_combines_map_side(spark, sf001):
 def test_session_rows_are_ordered_per_user_and_chunk(spark, sf001):
     events = EventProject(spark, sf001, "plan").source("event_log")
     plan = plan_text(sessionize(events, "user_id", "event_time"))
-    # Rows are shuffled by user and time chunk, never by user alone.
-    assert re.search(r"hashpartitioning\(k#\d+L, chunk#\d+L", plan)
+    # Rows are shuffled by user and time piece, never by user alone.
+    assert re.search(r"hashpartitioning\(k#\d+L, piece#\d+L", plan)
     assert "windowspecdefinition(k#" in plan

@@ -16,8 +16,15 @@ into fixed time chunks instead:
    aggregation with map-side partial aggregation then yields one row per
    session.
 
-The result is exact for any chunk width; the width only trades the size of
-the per-chunk sort against the size of the summary.
+Before step 1, rows are counted per (user, chunk) with a map-side combined
+aggregation. A chunk holding more than ``rows_per_piece`` rows (a burst of one
+account) is cut into equal time slices, so no single sort exceeds that budget
+on evenly spread bursts. There can be at most rows / ``rows_per_piece`` such
+chunks, so their list is broadcast when it is at most ``max_broadcast_pieces``
+long, and joined with a shuffle otherwise.
+
+The result is exact for any chunk width and any split; they only trade the
+size of each sort against the size of the summary.
 """
 
 from __future__ import annotations
@@ -30,6 +37,32 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import wall_clock_micros
 
 DEFAULT_CHUNK_SECONDS = 3600
+DEFAULT_ROWS_PER_PIECE = 1_000_000
+DEFAULT_MAX_BROADCAST_PIECES = 200_000
+# Slices per chunk are numbered below this bound, so (chunk, slice) packs into one ordered long.
+_SLICES = 1 << 20
+
+
+def _pieces(rows: DataFrame, chunk_us: int, rows_per_piece: int, max_broadcast: int) -> DataFrame:
+    """Add ``piece``: the chunk, or a time slice of it when the chunk is dense, ordered in time."""
+    dense = (
+        rows.groupBy("k", "chunk")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > F.lit(rows_per_piece))
+        .select("k", "chunk", F.least(F.ceil(F.col("n") / F.lit(rows_per_piece)), F.lit(_SLICES)).alias("slices"))
+    )
+    n_dense = dense.count()
+    packed = F.col("chunk") * F.lit(_SLICES)
+    if n_dense == 0:
+        return rows.withColumn("piece", packed)
+    side = F.broadcast(dense) if n_dense <= max_broadcast else dense
+    offset = F.col("us") - F.col("chunk") * F.lit(chunk_us)
+    slice_no = F.floor(offset * F.col("slices") / F.lit(chunk_us))
+    return (
+        rows.join(side, ["k", "chunk"], "left")
+        .withColumn("piece", packed + F.coalesce(slice_no, F.lit(0)))
+        .drop("slices")
+    )
 
 
 def sessionize(
@@ -39,6 +72,8 @@ def sessionize(
     gap_seconds: int = 1800,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     weight: Optional[str] = None,
+    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
+    max_broadcast_pieces: int = DEFAULT_MAX_BROADCAST_PIECES,
 ) -> DataFrame:
     """One row per session: key, session_no (from 1 in time order), start, end, events.
 
@@ -60,31 +95,30 @@ def sessionize(
         .withColumn("us", micros)
         .withColumn("chunk", F.floor(F.col("us") / F.lit(chunk_us)))
     )
-    in_chunk = Window.partitionBy("k", "chunk").orderBy("us")
-    prev = F.lag("us").over(in_chunk)
-    # Starts after a gap inside the chunk; the chunk's first row is settled in step 2.
+    rows = _pieces(rows, chunk_us, int(rows_per_piece), int(max_broadcast_pieces)).drop("chunk")
+    in_piece = Window.partitionBy("k", "piece").orderBy("us")
+    prev = F.lag("us").over(in_piece)
+    # Starts after a gap inside the piece; the piece's first row is settled in step 2.
     inner_start = F.when(prev.isNotNull() & (F.col("us") - prev > F.lit(gap_us)), 1).otherwise(0)
     marked = rows.withColumn("inner_start", inner_start).withColumn(
-        "inner_no", F.sum("inner_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+        "inner_no", F.sum("inner_start").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
     )
-    chunks = marked.groupBy("k", "chunk").agg(
+    pieces = marked.groupBy("k", "piece").agg(
         F.min("us").alias("first_us"),
         F.max("us").alias("last_us"),
         F.sum("inner_start").alias("inner_starts"),
     )
-    by_chunk = Window.partitionBy("k").orderBy("chunk")
-    prev_last = F.lag("last_us").over(by_chunk)
-    chunks = chunks.withColumn(
+    by_piece = Window.partitionBy("k").orderBy("piece")
+    prev_last = F.lag("last_us").over(by_piece)
+    pieces = pieces.withColumn(
         "opens",
         F.when(prev_last.isNull() | (F.col("first_us") - prev_last > F.lit(gap_us)), 1).otherwise(0),
     ).withColumn("starts", F.col("opens") + F.col("inner_starts"))
-    chunks = chunks.withColumn(
+    pieces = pieces.withColumn(
         "before",
-        F.coalesce(
-            F.sum("starts").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("k", "chunk", "opens", "before")
-    numbered = marked.join(chunks, ["k", "chunk"]).withColumn(
+        F.coalesce(F.sum("starts").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("k", "piece", "opens", "before")
+    numbered = marked.join(pieces, ["k", "piece"]).withColumn(
         "session_no", (F.col("before") + F.col("opens") + F.col("inner_no")).cast("bigint")
     )
     return (
