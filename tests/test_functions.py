@@ -1,5 +1,7 @@
 """Column helpers: time shifts, text affixes, type labels, parsing and JSON fields."""
 
+# Values in this module, JSON text included, are made up for the test.
+
 from __future__ import annotations
 
 import datetime as dt

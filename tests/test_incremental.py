@@ -1,5 +1,7 @@
 """Incremental loads: marks, staging, and equivalence of two runs with one full load."""
 
+# Rows in this module are made up for the test.
+
 from __future__ import annotations
 
 import datetime as dt

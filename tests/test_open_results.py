@@ -79,7 +79,7 @@ def test_sample_is_bounded_and_repeatable(spark, sf001):
 
 
 def _brute_replay(feed):
-    """One merge per upload date in plain Python: the reference for the replay job."""
+    """One merge per upload date in plain Python: the expected result of the replay job."""
     table, mark = None, None
     for day in sorted({u.date() for _, _, u in feed}):
         loaded = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0))

@@ -1,5 +1,7 @@
 """Sessionization and version picking against brute-force Python on made-up rows."""
 
+# Rows in this module are made up for the test.
+
 from __future__ import annotations
 
 import datetime as dt

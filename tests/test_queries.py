@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL next to it returns exactly that SQL's rows.
+"""Every job with an expected-rows SQL statement next to it returns exactly those rows.
 
 A job ``name`` in a module is paired with the module's ``NAME_SQL`` constant.
 Each pair runs over the small tables and over the odd copy with NULLs,
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import assert_same_rows
+from expected_sql import assert_same_rows
 from tidemark.operators.strategies import DuplicateBatchKey
 from tidemark.plans import catalog, event_metrics, export_load, incremental_jobs, model_jobs
 from tidemark.streaming import jobs as streaming_jobs

@@ -1,5 +1,7 @@
 """Merge, delete+insert and append on small hand-made tables with NULL and repeated keys."""
 
+# All tables in this module are made up for the test.
+
 from __future__ import annotations
 
 import duckdb

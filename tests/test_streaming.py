@@ -1,5 +1,7 @@
 """Streaming jobs over files landed by the test in several waves, with a replayed micro-batch."""
 
+# Events and export lines in this module are made up for the test.
+
 from __future__ import annotations
 
 import datetime as dt

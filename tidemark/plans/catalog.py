@@ -18,7 +18,7 @@ from tidemark.plans.project import EventProject
 
 RELATION_KEY = ["table_catalog", "table_schema", "table_name"]
 
-# Reference results in DuckDB SQL over the source tables, registered under their names.
+# Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 RELATION_INVENTORY_SQL = """
 SELECT table_catalog AS database, table_schema AS schema, table_name AS name,
        CASE table_type WHEN 'BASE TABLE' THEN 'table' WHEN 'VIEW' THEN 'view' ELSE lower(table_type) END AS type

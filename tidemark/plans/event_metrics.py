@@ -21,7 +21,7 @@ from tidemark.operators.sessions import sessionize
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA
 
-# Reference results in DuckDB SQL over the source tables, registered under their names.
+# Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 DEDUPE_EVENT_RESENDS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id

@@ -24,7 +24,7 @@ TEXT_COLUMNS = (
     "event_time", "event_properties", "platform", "revenue",
 )
 
-# Reference results in DuckDB SQL over the source tables, registered under their names.
+# Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"

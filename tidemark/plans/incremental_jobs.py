@@ -27,7 +27,7 @@ from tidemark.plans.project import (
     summarize_events,
 )
 
-# Reference results in DuckDB SQL over the source tables, registered under their names.
+# Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 _FIRST = "TIMESTAMPTZ '2024-04-01 06:00:00+00'"
 _SECOND = "TIMESTAMPTZ '2024-04-08 06:00:00+00'"
 _COLS = "event_id, event_type, user_id, event_time, event_properties"

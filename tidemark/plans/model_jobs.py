@@ -36,7 +36,7 @@ from tidemark.plans.project import (
 )
 from tidemark.workspace import new_schema
 
-# Reference results in DuckDB SQL over the source tables, registered under their names.
+# Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 PLATFORM_EVENT_COUNTS_SQL = """
 SELECT platform, event_type, count(event_id) AS events
 FROM event_log GROUP BY platform, event_type

@@ -24,7 +24,7 @@ from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
 from tidemark.streaming.writers import SwapWriter, append_with_batch_id, without_replays
 
-# Reference results in DuckDB SQL over the source tables, registered under their names.
+# Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 _UPSERT_COLS = "event_id, event_type, user_id, event_time, event_properties, server_upload_time"
 STREAM_EVENTS_UPSERT_SQL = f"""
 WITH a AS (SELECT {_UPSERT_COLS} FROM event_log UNION ALL SELECT {_UPSERT_COLS} FROM event_increment)
