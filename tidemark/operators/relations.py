@@ -70,6 +70,24 @@ def _rename(spark: SparkSession, src: str, dst: str, kind: str) -> None:
         spark.catalog.refreshTable(dst)
 
 
+def _kinds_in_schema(spark: SparkSession, names: Iterable[str]) -> dict[str, Optional[str]]:
+    """Kinds of several relations of one schema, from a single listing of that schema."""
+    names = list(names)
+    schema, _ = _namespace(spark, names[0])
+    if not spark.catalog.databaseExists(schema):
+        return {n: None for n in names}
+    bases = {_namespace(spark, n)[1] for n in names}
+    prefix = min(bases, key=len)
+    # Only relations whose names start with the shortest name are listed.
+    pattern = prefix + "*" if all(ch.isalnum() or ch == "_" for ch in prefix) else None
+    listed = {
+        t.name.lower(): ("view" if (t.tableType or "").upper() in ("VIEW", "TEMPORARY") else "table")
+        for t in spark.catalog.listTables(schema, pattern)
+        if not t.isTemporary
+    }
+    return {n: listed.get(_namespace(spark, n)[1].lower()) for n in names}
+
+
 def recover(spark: SparkSession, name: str, *, staging: bool = True) -> list[str]:
     """Repair what an interrupted replacement of ``name`` left behind.
 
@@ -80,18 +98,20 @@ def recover(spark: SparkSession, name: str, *, staging: bool = True) -> list[str
     """
     actions = []
     old, new, batch = set_aside_name(name), building_name(name), staging_name(name)
-    old_kind = relation_kind(spark, old)
-    if old_kind is not None:
-        if relation_kind(spark, name) is None:
-            _rename(spark, old, name, old_kind)
+    if "." not in name:
+        kinds = {n: relation_kind(spark, n) for n in (name, old, new, batch)}
+    else:
+        kinds = _kinds_in_schema(spark, [name, old, new, batch])
+    if kinds[old] is not None:
+        if kinds[name] is None:
+            _rename(spark, old, name, kinds[old])
             actions.append(f"restored {name} from {old}")
         else:
-            _drop(spark, old, old_kind)
+            _drop(spark, old, kinds[old])
             actions.append(f"dropped set-aside {old}")
     for leftover in (new, batch) if staging else (new,):
-        kind = relation_kind(spark, leftover)
-        if kind is not None:
-            _drop(spark, leftover, kind)
+        if kinds[leftover] is not None:
+            _drop(spark, leftover, kinds[leftover])
             actions.append(f"dropped leftover {leftover}")
     return actions
 

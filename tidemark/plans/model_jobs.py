@@ -7,6 +7,8 @@ read back from the catalog.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,8 @@ from tidemark.plans.project import (
 )
 from tidemark.workspace import new_schema
 
+log = logging.getLogger(__name__)
+
 # Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 PLATFORM_EVENT_COUNTS_SQL = """
 SELECT platform, event_type, count(event_id) AS events
@@ -342,6 +346,7 @@ def run_all_models(spark: SparkSession, source_folder: str) -> DataFrame:
         try:
             out = build()
         except Exception:
+            log.exception("model %s failed; models that read it are skipped", name)
             failed.add(name)
             continue
         built.add(name)
