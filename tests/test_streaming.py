@@ -16,6 +16,7 @@ from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
 from tidemark.streaming.jobs import (
     UPSERT_COLUMNS,
     VERSION_ORDER,
+    finalized_hourly_counts,
     hourly_counts,
     ingest_export_stream,
     read_files,
@@ -33,8 +34,16 @@ def event(i, minutes, upload_minutes, props="{}", user=1, etype="view"):
     return (i, etype, user, t, props, "iOS", "d", 1, "DE", "1.0.0", None, BASE + dt.timedelta(minutes=upload_minutes))
 
 
+_arrivals = iter(range(1_700_000_000, 1_800_000_000, 60))
+
+
 def land(spark, rows, folder):
+    """Write rows as one new file; files land one minute apart, in call order."""
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     spark.createDataFrame(rows, EVENT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    stamp = next(_arrivals)
+    for name in set(os.listdir(folder)) - before:
+        os.utime(os.path.join(folder, name), (stamp, stamp))
 
 
 def forget_last_commit(checkpoint):
@@ -132,3 +141,22 @@ def test_export_ingest_restart_neither_loses_nor_repeats(spark, ws):
     ingest_export_stream(project, landing, good, bad, checkpoint, files_per_batch=1)
     keys = sorted((r.source_file, r.line_no) for r in spark.table(good).collect())
     assert keys == sorted([("a.csv", i) for i in range(2, 6)] + [("b.csv", i) for i in range(2, 6)])
+
+
+def test_watermarked_counts_finalise_once_and_drop_late_rows(spark, ws):
+    landing, table = ws.folder("landing"), ws.table("final")
+    # Spark drops a row as late against the watermark of the batch before, and
+    # emits a window once the watermark passes its end.
+    waves = [
+        [event(1, 0, 1), event(2, 10, 11)],          # 08:00 window
+        [event(3, 125, 126), event(4, 130, 131)],    # 10:00 window; watermark 09:10
+        [event(5, 250, 251)],                        # 12:00 window; 08:00 is emitted
+        [event(6, 20, 300), event(7, 400, 401)],     # a row for 08:00, now late; 14:00 window
+    ]
+    for rows in waves:
+        land(spark, rows, landing)
+    stream = read_files(spark, landing, EVENT_LOG_SCHEMA, files_per_batch=1)
+    run_to_end(finalized_hourly_counts(stream, "1 hour"), lambda b, i: append_with_batch_id(table, b, i),
+               ws.checkpoint("wm"), tables=(table,))
+    got = sorted((r.window_start.hour, r.events) for r in without_replays(spark.table(table)).collect())
+    assert got == [(8, 2), (10, 2), (12, 1)]

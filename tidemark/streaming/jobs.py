@@ -174,28 +174,36 @@ def stream_hourly_counts(spark: SparkSession, source_folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def stream_hourly_counts_watermarked(spark: SparkSession, source_folder: str,
-                                     lateness: str = "1 hour") -> DataFrame:
-    """Hourly counts finalised once the watermark passes each window; later rows are dropped.
+def finalized_hourly_counts(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """Hourly counts per event type, emitted once per window after the watermark passes it.
 
-    State is bounded: a window's counts leave the state store when it is
-    emitted. Each finalised window is appended once to the output table.
+    Watermarks need an instant, so wall-clock event times are mapped onto
+    UTC instants and back (see :func:`wall_clock_to_instant`).
     """
-    project = EventProject(spark, source_folder, "stream_hourly_wm")
-    table = project.relation("hourly_counts_final")
-    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
     timed = stream.where(F.col("event_time").isNotNull()).withColumn(
         "event_instant", wall_clock_to_instant(F.col("event_time"))
     )
-    counts = (
+    return (
         timed.withWatermark("event_instant", lateness)
         .groupBy(F.window("event_instant", "1 hour").alias("w"), "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(instant_to_wall_clock(F.col("w.start")).alias("window_start"),
                 instant_to_wall_clock(F.col("w.end")).alias("window_end"), "event_type", "events")
     )
-    run_to_end(counts, lambda b, i: append_with_batch_id(table, b, i), project.ws.checkpoint("hourly_wm"),
-               tables=(table,))
+
+
+def stream_hourly_counts_watermarked(spark: SparkSession, source_folder: str,
+                                     lateness: str = "1 hour") -> DataFrame:
+    """Hourly counts finalised once the watermark passes each window; later rows are dropped.
+
+    State is bounded: a window's counts leave the state store when it is
+    emitted. Each finalised window is appended once to the output table.
+    """
+    project = EventProject(spark, source_folder, "stream_hourly_wm")
+    table = project.relation("hourly_counts_final")
+    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
+    run_to_end(finalized_hourly_counts(stream, lateness), lambda b, i: append_with_batch_id(table, b, i),
+               project.ws.checkpoint("hourly_wm"), tables=(table,))
     project.spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} (window_start TIMESTAMP_NTZ, "
                       "window_end TIMESTAMP_NTZ, event_type STRING, events BIGINT, batch_id BIGINT) USING parquet")
     return without_replays(spark.table(table)).drop("batch_id")

@@ -50,7 +50,11 @@ class SwapWriter:
 
 
 def append_with_batch_id(table: str, batch: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows with a ``batch_id`` column, creating the table if needed."""
+    """Append a micro-batch's rows with a ``batch_id`` column, creating the table if needed.
+
+    The rows of one batch must be distinct (as aggregated rows are), so that
+    :func:`without_replays` removes only copies written by a replay.
+    """
     spark = batch.sparkSession
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if relation_kind(spark, table) is None:
