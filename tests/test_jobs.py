@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import event_metrics, incremental_jobs, model_jobs
-from tidemark.plans.project import EventProject
+from tidemark.operators.relations import quote_name, relation_kind
+from tidemark.plans.project import SECOND_LOAD_AT, EventProject, load_events
 from tidemark.sources import SchemaMismatch, event_project_sources, read_source
 
 
@@ -36,8 +37,13 @@ def test_source_with_other_types_fails(spark, tmp_path):
         read_source(spark, event_project_sources(folder), "event_log")
 
 
-def test_full_refresh_replaces_a_view(spark, sf001):
-    got = incremental_jobs.events_full_refresh_over_view(spark, sf001)
+def test_load_replaces_a_view_under_its_name(spark, ws, sf001):
+    project = EventProject(spark, sf001, workspace=ws)
+    name = project.relation("events_incremental")
+    spark.sql(f"CREATE VIEW {quote_name(name)} AS SELECT 1 AS x")
+    everything = project.source("event_log").unionByName(project.source("event_increment"))
+    got = load_events(project, everything, SECOND_LOAD_AT).table(spark)
+    assert relation_kind(spark, name) == "table"
     assert got.count() == incremental_jobs.events_full_refresh(spark, sf001).count()
 
 

@@ -283,16 +283,6 @@ def events_full_refresh(spark: SparkSession, source_folder: str) -> DataFrame:
     return load_events(project, everything, SECOND_LOAD_AT, full_refresh=True).table(spark)
 
 
-def events_full_refresh_over_view(spark: SparkSession, source_folder: str) -> DataFrame:
-    """As :func:`events_full_refresh`, when a view holds the target's name."""
-    project = EventProject(spark, source_folder, "refresh_view")
-    name = project.relation("events_incremental")
-    src = quote_name(project.source_table("event_log"))
-    spark.sql(f"CREATE VIEW {quote_name(name)} AS SELECT * FROM {src}")
-    everything = project.source("event_log").unionByName(project.source("event_increment"))
-    return load_events(project, everything, SECOND_LOAD_AT).table(spark)
-
-
 def upload_dates(events: DataFrame) -> list[dt.date]:
     """The distinct upload dates of a feed, in order: one small value per day."""
     rows = events.select(F.to_date("server_upload_time").alias("d")).distinct().orderBy("d").collect()

@@ -186,10 +186,7 @@ def event_summary(spark: SparkSession, source_folder: str) -> DataFrame:
 
 def staging_event_view(spark: SparkSession, source_folder: str) -> DataFrame:
     """A view of the first 1,000 events in a fixed order, replacing a table of that name."""
-    project = EventProject(spark, source_folder, "staging")
-    # A stale table under the view's name is replaced by the view.
-    spark.sql(f"CREATE TABLE {quote_name(project.relation('staging_event_view'))} (x INT) USING parquet")
-    return build_staging_view(project)
+    return build_staging_view(EventProject(spark, source_folder, "staging"))
 
 
 def staged_event_summary(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -207,11 +204,9 @@ def model_scan(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def materialize_table(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Purchases stored as a table, built twice; the second build reads the first."""
+    """Purchases stored as a table, built twice in a row; the second build replaces the first."""
     project = EventProject(spark, source_folder, "ctas")
     name = project.relation("purchases")
-    # Any earlier view of the name is replaced by the table.
-    spark.sql(f"CREATE VIEW {quote_name(name)} AS SELECT 1 AS x")
     events = project.source("event_log")
     query = events.where(F.col("event_type") == "purchase").select(
         "event_id", "user_id", "event_time", "revenue"
@@ -224,7 +219,6 @@ def materialize_view(spark: SparkSession, source_folder: str) -> DataFrame:
     """A view of identified users' events, replacing a table of the same name."""
     project = EventProject(spark, source_folder, "view")
     name = project.relation("identified_events")
-    spark.sql(f"CREATE TABLE {quote_name(name)} (x INT) USING parquet")
     src = quote_name(project.source_table("event_log"))
     return store_view(
         spark, name,
