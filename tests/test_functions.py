@@ -115,3 +115,40 @@ def test_wall_clock_round_trip_ignores_session_zone(spark):
         assert row.back == t
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+DECLARED = [
+    ("text", "string"), ("varchar(256)", "string"), ("char", "string"), ("bigint", "bigint"), ("int", "bigint"),
+    ("number", "decimal(38,0)"), ("numeric(12,2)", "decimal(12,2)"), ("decimal", "decimal(38,0)"),
+    ("double precision", "double"), ("real", "double"), ("float4", "double"), ("boolean", "boolean"),
+    ("date", "date"), ("datetime", "timestamp_ntz"), ("timestamp", "timestamp_ntz"), ("time", "string"),
+    ("timestamp_ltz", "timestamp"), ("timestamp_tz", "timestamp"), ("variant", "variant"),
+    ("object", "map<string,variant>"), ("array", "array<variant>"), ("binary", "binary"),
+    ("varbinary", "binary"), ("geography", "string"), ("geometry", "string"), (None, "string"),
+]
+
+
+@pytest.mark.parametrize("declared,spark_type", DECLARED)
+def test_conform_every_declared_type(spark, declared, spark_type):
+    from tidemark.functions.conform import conform_types
+
+    samples = {
+        "string": "x", "bigint": " 12 ", "decimal(38,0)": "7", "decimal(12,2)": "3.14", "double": "-2.5",
+        "boolean": "true", "date": "2024-02-29", "timestamp_ntz": "2024-02-29T10:00:00Z",
+        "timestamp": "2024-02-29 10:00:00", "variant": '{"a": 1}', "map<string,variant>": '{"a": 1}',
+        "array<variant>": "[1, 2]", "binary": "ab",
+    }
+    df = spark.createDataFrame([(samples[spark_type], "not valid"), (None, None)], "v string, bad string")
+    out = conform_types(df, {"v": declared, "bad": declared})
+    assert out.schema["v"].dataType.simpleString() == spark_type
+    first, second = out.collect()
+    assert first["v"] is not None and second["v"] is None
+    if spark_type not in ("string", "binary"):
+        assert first["bad"] is None
+
+
+def test_conform_rejects_unknown_type(spark):
+    from tidemark.functions.conform import conform_types
+
+    with pytest.raises(ValueError):
+        conform_types(spark.createDataFrame([("1",)], "v string"), {"v": "foo"})

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.conform import conform_types as conform_types_to
 from tidemark.functions.parsing import blank_as_null, parse_bigint, parse_double, parse_timestamp_ntz
 from tidemark.operators.incremental import incremental
 from tidemark.operators.relations import drop_relation, replace_table, write_new_table
@@ -77,19 +78,27 @@ FROM b WHERE event_id NOT IN (SELECT event_id FROM event_log WHERE event_id IS N
 """
 
 
+# Warehouse types the export's fields are declared with.
+EXPORT_DECLARED_TYPES = {
+    "source_file": "VARCHAR",
+    "line_no": "BIGINT",
+    "event_id": "BIGINT",
+    "event_type": "VARCHAR",
+    "user_id": "BIGINT",
+    "event_time": "TIMESTAMP_NTZ",
+    "event_properties": "VARCHAR",
+    "platform": "VARCHAR",
+    "revenue": "FLOAT",
+}
+
+
 def conform_export(lines: DataFrame) -> DataFrame:
-    """The export with event_id and user_id as bigint, event_time as timestamp, revenue as double."""
-    return lines.select(
-        "source_file",
-        "line_no",
-        parse_bigint("event_id").alias("event_id"),
-        "event_type",
-        parse_bigint("user_id").alias("user_id"),
-        parse_timestamp_ntz("event_time").alias("event_time"),
-        "event_properties",
-        "platform",
-        parse_double("revenue").alias("revenue"),
-    )
+    """The export with event_id and user_id as bigint, event_time as timestamp, revenue as double.
+
+    line_no is already a whole number, and text fields stay exactly as delivered.
+    """
+    typed = {c: t for c, t in EXPORT_DECLARED_TYPES.items() if c in ("event_id", "user_id", "event_time", "revenue")}
+    return conform_types_to(lines.select(*TEXT_COLUMNS), typed)
 
 
 def conform_types(spark: SparkSession, source_folder: str) -> DataFrame:

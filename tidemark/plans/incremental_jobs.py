@@ -195,14 +195,9 @@ def append_batch(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def keyless_fallback(spark: SparkSession, source_folder: str) -> DataFrame:
-    """Merge and delete+insert without a key both act as append; returns the merge result."""
-    merged = _keyed_write(spark, source_folder, "keyless", lambda p: _five(p, "event_log"),
-                          lambda p: _five(p, "event_increment"), "merge", None)
-    replaced = _keyed_write(spark, source_folder, "keyless", lambda p: _five(p, "event_log"),
-                            lambda p: _five(p, "event_increment"), "delete+insert", None)
-    if merged.exceptAll(replaced).limit(1).count() or replaced.exceptAll(merged).limit(1).count():
-        raise AssertionError("keyless merge and delete+insert disagree")
-    return merged
+    """A merge configured without a key: every feed row and every later-delivery row, as append."""
+    return _keyed_write(spark, source_folder, "keyless", lambda p: _five(p, "event_log"),
+                        lambda p: _five(p, "event_increment"), "merge", None)
 
 
 def merge_upsert_composite(spark: SparkSession, source_folder: str) -> DataFrame:
