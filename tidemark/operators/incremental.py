@@ -86,7 +86,9 @@ def stage_batch(spark: SparkSession, name: str, batch: DataFrame, mark_column: O
 
     Every later read returns the same rows, whatever happens to the source.
     The row count and the greatest ``mark_column`` value are observed while
-    the batch is written, without a second pass.
+    the batch is written, without a second pass. The count only decides
+    whether the batch is empty and a maximum does not change when counted
+    twice, so both stay right if a stage is re-run after an executor loss.
     """
     staged = staging_name(name)
     _drop(spark, staged, relation_kind(spark, staged))

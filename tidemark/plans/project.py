@@ -37,7 +37,15 @@ class EventProject:
                  workspace: Optional[Workspace] = None):
         self.spark = spark
         self.sources = event_project_sources(source_folder)
-        self.ws = workspace or new_workspace(spark, label)
+        self.label = label
+        self._ws = workspace
+
+    @property
+    def ws(self) -> Workspace:
+        """The project's schema, created when a model is first stored."""
+        if self._ws is None:
+            self._ws = new_workspace(self.spark, self.label)
+        return self._ws
 
     def source(self, name: str) -> DataFrame:
         """A source read by logical name with its declared schema."""
