@@ -10,10 +10,10 @@ delete+insert. A merge whose matching key is repeated in the batch is
 ambiguous and is refused before anything is written.
 
 The plans avoid a full outer join, which cannot be broadcast and so would
-shuffle the whole target. Every branch instead streams the target past the
-batch's keys: when the staged batch is small Spark broadcasts it and the
-target is never shuffled, and when it is large the joins are sort-merge joins
-whose skewed target keys adaptive execution can split.
+shuffle the whole target. Every join instead streams the target past the
+batch: when the staged batch is small Spark broadcasts it and the target is
+never shuffled, and when it is large the joins are sort-merge joins (left
+outer, anti, semi) whose skewed target keys adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -131,21 +131,26 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     Matched target rows take every batch value (NULLs included); unmatched
     batch rows are inserted; other target rows stay. The batch must already
     be aligned to the target and checked with :func:`check_merge_batch`.
+
+    The target is read once in full: a left outer join against the batch
+    (unique on every key the target holds) gives each target row either its
+    own values or the batch's. Only its key column is read a second time, to
+    find the batch rows that match nothing.
     """
     keys = list(keys)
     cols = target.columns
-    s_keys = batch_keys(batch, keys)
-    t_keys = target.select(*keys)
-    kept = target.join(s_keys, keys, "left_anti")
-    # One output row per matched target row, carrying the batch row's values.
-    updated = t_keys.join(batch.where(_all_keys_present(keys)), keys, "inner")
-    matched = t_keys.join(s_keys, keys, "left_semi").distinct()
-    inserted = batch.join(matched, keys, "left_anti")
-    return (
-        kept.select(cols)
-        .unionByName(updated.select(cols))
-        .unionByName(inserted.select(cols))
+    values = [c for c in cols if c not in keys]
+    hit = "__tm_hit"
+    incoming = batch.where(_all_keys_present(keys)).select(
+        *keys, *[F.col(c).alias(f"__tm_new_{c}") for c in values], F.lit(True).alias(hit)
     )
+    kept_or_updated = target.join(incoming, keys, "left").select(
+        *keys,
+        *[F.when(F.col(hit), F.col(f"__tm_new_{c}")).otherwise(F.col(c)).alias(c) for c in values],
+    )
+    matched = target.select(*keys).join(batch_keys(batch, keys), keys, "left_semi").distinct()
+    inserted = batch.join(matched, keys, "left_anti")
+    return kept_or_updated.select(cols).unionByName(inserted.select(cols))
 
 
 def delete_insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
