@@ -91,7 +91,7 @@ def stage_batch(spark: SparkSession, name: str, batch: DataFrame, mark_column: O
     twice, so both stay right if a stage is re-run after an executor loss.
     """
     staged = staging_name(name)
-    _drop(spark, staged, relation_kind(spark, staged))
+    _drop(spark, staged, "table")
     obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if mark_column:
@@ -102,8 +102,8 @@ def stage_batch(spark: SparkSession, name: str, batch: DataFrame, mark_column: O
 
 
 def drop_staged(spark: SparkSession, name: str) -> None:
-    staged = staging_name(name)
-    _drop(spark, staged, relation_kind(spark, staged))
+    """Drop the staging table of ``name`` if present; it is always a table this module wrote."""
+    _drop(spark, staging_name(name), "table")
 
 
 def stored_mark(spark: SparkSession, name: str, target: DataFrame, column: str) -> Optional[object]:

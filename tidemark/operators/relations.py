@@ -70,22 +70,16 @@ def _rename(spark: SparkSession, src: str, dst: str, kind: str) -> None:
         spark.catalog.refreshTable(dst)
 
 
-def _kinds_in_schema(spark: SparkSession, names: Iterable[str]) -> dict[str, Optional[str]]:
-    """Kinds of several relations of one schema, from a single listing of that schema."""
-    names = list(names)
+def _existing_names(spark: SparkSession, names: list[str]) -> Optional[set[str]]:
+    """Which of several same-schema names exist, from one ``SHOW TABLES ... LIKE``; None if unsure."""
     schema, _ = _namespace(spark, names[0])
-    if not spark.catalog.databaseExists(schema):
-        return {n: None for n in names}
-    bases = {_namespace(spark, n)[1] for n in names}
+    bases = [_namespace(spark, n)[1] for n in names]
     prefix = min(bases, key=len)
-    # Only relations whose names start with the shortest name are listed.
-    pattern = prefix + "*" if all(ch.isalnum() or ch == "_" for ch in prefix) else None
-    listed = {
-        t.name.lower(): ("view" if (t.tableType or "").upper() in ("VIEW", "TEMPORARY") else "table")
-        for t in spark.catalog.listTables(schema, pattern)
-        if not t.isTemporary
-    }
-    return {n: listed.get(_namespace(spark, n)[1].lower()) for n in names}
+    if not all(ch.isalnum() or ch == "_" for ch in prefix) or not spark.catalog.databaseExists(schema):
+        return None
+    rows = spark.sql(f"SHOW TABLES IN {quote_name(schema)} LIKE '{prefix}*'").collect()
+    found = {r["tableName"].lower() for r in rows if not r["isTemporary"]}
+    return {n for n, b in zip(names, bases) if b.lower() in found}
 
 
 def recover(spark: SparkSession, name: str, *, staging: bool = True) -> list[str]:
@@ -98,10 +92,11 @@ def recover(spark: SparkSession, name: str, *, staging: bool = True) -> list[str
     """
     actions = []
     old, new, batch = set_aside_name(name), building_name(name), staging_name(name)
-    if "." not in name:
-        kinds = {n: relation_kind(spark, n) for n in (name, old, new, batch)}
-    else:
-        kinds = _kinds_in_schema(spark, [name, old, new, batch])
+    names = [name, old, new, batch]
+    existing = _existing_names(spark, names) if "." in name else None
+    if existing is not None and not existing - {name}:
+        return actions  # nothing left behind: the usual case, settled by one listing
+    kinds = {n: relation_kind(spark, n) for n in names}
     if kinds[old] is not None:
         if kinds[name] is None:
             _rename(spark, old, name, kinds[old])
