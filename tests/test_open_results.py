@@ -8,7 +8,6 @@ import math
 
 import duckdb
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tidemark.plans import event_metrics, incremental_jobs
 from tidemark.plans.project import EventProject

@@ -8,7 +8,6 @@ import duckdb
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import incremental
 from tidemark.operators.strategies import (
