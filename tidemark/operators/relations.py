@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from typing import Callable, Iterable, Optional, Sequence, Union
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 NEW_SUFFIX = "__tm_new"
@@ -30,9 +31,12 @@ def quote_name(name: str) -> str:
 
 def relation_kind(spark: SparkSession, name: str) -> Optional[str]:
     """'table', 'view' or None when nothing of that name exists."""
-    if not spark.catalog.tableExists(name):
-        return None
-    info = spark.catalog.getTable(name)
+    try:
+        info = spark.catalog.getTable(name)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"):
+            return None
+        raise
     return "view" if (info.tableType or "").upper() in ("VIEW", "TEMPORARY") else "table"
 
 
@@ -62,10 +66,10 @@ def _drop(spark: SparkSession, name: str, kind: Optional[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
 
-def _rename(spark: SparkSession, src: str, dst: str, kind: str) -> None:
+def _rename(spark: SparkSession, src: str, dst: str, kind: str, *, refresh: bool = True) -> None:
     keyword = "VIEW" if kind == "view" else "TABLE"
     spark.sql(f"ALTER {keyword} {quote_name(src)} RENAME TO {quote_name(dst)}")
-    if kind != "view":
+    if kind != "view" and refresh:
         # A managed table's folder moves with its name; forget listings of the old files.
         spark.catalog.refreshTable(dst)
 
@@ -191,7 +195,7 @@ def swap_in(spark: SparkSession, name: str, new: str) -> None:
         _rename(spark, new, name, "table")
     elif kind == "table":
         old = set_aside_name(name)
-        _rename(spark, name, old, "table")
+        _rename(spark, name, old, "table", refresh=False)  # read no more: dropped below
         _rename(spark, new, name, "table")
         _drop(spark, old, "table")
     else:
