@@ -8,6 +8,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tidemark.operators.dedupe import earliest_per_key, latest_per_key
 from tidemark.operators.sessions import sessionize
@@ -71,3 +73,20 @@ def test_latest_and_earliest_versions(spark):
     assert latest == sorted([(1, 5, "x", "c"), (2, 1, None, "f"), (None, 9, "n", "g"), (None, 9, "n", "g")], key=repr)
     earliest = sorted((tuple(r) for r in earliest_per_key(df, "id", ["up", "props"]).collect()), key=repr)
     assert earliest == sorted([(1, 4, "zz", "d"), (2, None, "p", "e"), (None, 9, "n", "g"), (None, 9, "n", "g")], key=repr)
+
+
+# Made-up activity: minutes since a base time for a few users, with repeats allowed.
+activity = st.lists(
+    st.tuples(st.sampled_from([1, 2, 3, None]), st.one_of(st.none(), st.integers(0, 600))), max_size=40
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=activity, gap=st.sampled_from([1, 30, 59]), chunk=st.sampled_from([60, 600, 3600]),
+       budget=st.sampled_from([1, 2, 1_000_000]))
+def test_sessionize_property(spark, rows, gap, chunk, budget):
+    base = dt.datetime(2024, 3, 10, 1)
+    data = [(u, None if m is None else base + dt.timedelta(minutes=m)) for u, m in rows]
+    df = spark.createDataFrame(data, "user_id bigint, t timestamp_ntz")
+    got = {tuple(r) for r in sessionize(df, "user_id", "t", gap * 60, chunk, rows_per_piece=budget).collect()}
+    assert got == brute_sessions(data, gap * 60)
