@@ -178,3 +178,12 @@ def test_merge_matches_duckdb(spark, target, batch):
                                   "WHEN MATCHED THEN UPDATE SET k = s.k, k2 = s.k2, v = s.v "
                                   "WHEN NOT MATCHED THEN INSERT VALUES (s.k, s.k2, s.v)")
     assert ours == theirs
+
+
+def test_merge_with_awkward_column_names(spark):
+    t = spark.createDataFrame([(1, "a", None)], "k int, `we{ird}` string, `b``q` string")
+    s = spark.createDataFrame([(1, "b", "x"), (2, "c", None)], "k int, `we{ird}` string, `b``q` string")
+    out = merge_rows(t, s, ["k"])
+    assert out.columns == ["k", "we{ird}", "b`q"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "b", "x"), (2, "c", None)]
+    assert [v.name for v in spark.catalog.listTables() if v.isTemporary] == []

@@ -125,6 +125,11 @@ def check_merge_batch(target: DataFrame, batch: DataFrame, keys: Sequence[str])
         )
 
 
+def _q(name: str) -> str:
+    """A quoted identifier, with braces doubled for the statement's DataFrame placeholders."""
+    return "`" + name.replace("`", "``").replace("{", "{{").replace("}", "}}") + "`"
+
+
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the target after merging ``batch`` on ``keys``.
 
@@ -135,22 +140,37 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     The target is read once in full: a left outer join against the batch
     (unique on every key the target holds) gives each target row either its
     own values or the batch's. Only its key column is read a second time, to
-    find the batch rows that match nothing.
+    find the batch rows that match nothing. The plan is one SQL statement
+    over the two DataFrames, so Spark analyses it once.
     """
     keys = list(keys)
     cols = target.columns
     values = [c for c in cols if c not in keys]
-    hit = "__tm_hit"
-    incoming = batch.where(_all_keys_present(keys)).select(
-        *keys, *[F.col(c).alias(f"__tm_new_{c}") for c in values], F.lit(True).alias(hit)
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{_q(k)} = {b}.{_q(k)}" for k in keys)
+
+    present = " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)
+    key_list = ", ".join(_q(k) for k in keys)
+    incoming = ", ".join(
+        [_q(k) for k in keys] + [f"{_q(v)} AS {_q('__tm_new_' + v)}" for v in values] + ["true AS __tm_hit"]
     )
-    kept_or_updated = target.join(incoming, keys, "left").select(
-        *keys,
-        *[F.when(F.col(hit), F.col(f"__tm_new_{c}")).otherwise(F.col(c)).alias(c) for c in values],
+    kept_or_updated = ", ".join(
+        f"t.{_q(c)}" if c in keys
+        else f"CASE WHEN s.__tm_hit THEN s.{_q('__tm_new_' + c)} ELSE t.{_q(c)} END AS {_q(c)}"
+        for c in cols
     )
-    matched = target.select(*keys).join(batch_keys(batch, keys), keys, "left_semi").distinct()
-    inserted = batch.join(matched, keys, "left_anti")
-    return kept_or_updated.select(cols).unionByName(inserted.select(cols))
+    statement = f"""
+        SELECT {kept_or_updated}
+        FROM {{target}} t LEFT JOIN (SELECT {incoming} FROM {{batch}} WHERE {present}) s ON {on("t", "s")}
+        UNION ALL
+        SELECT {", ".join("b." + _q(c) for c in cols)}
+        FROM {{batch}} b LEFT ANTI JOIN (
+            SELECT DISTINCT {key_list} FROM {{target}} t2
+            LEFT SEMI JOIN (SELECT DISTINCT {key_list} FROM {{batch}} WHERE {present}) k ON {on("t2", "k")}
+        ) m ON {on("b", "m")}
+    """
+    return target.sparkSession.sql(statement, target=target, batch=batch)
 
 
 def delete_insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
