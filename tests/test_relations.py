@@ -142,3 +142,14 @@ def test_sql_hooks_see_the_target_name(spark, ws):
     materialize_table(spark, name, "SELECT 1 AS x UNION ALL SELECT 2",
                       post_outside=[f"INSERT INTO {quote_name(audit)} SELECT count(*) FROM {{this}}"])
     assert spark.table(audit).first().n == 2
+
+
+def test_sql_header_runs_before_the_model_is_planned(spark, ws):
+    name = ws.table("t")
+    header = "CREATE OR REPLACE TEMPORARY VIEW tm_header_rows AS SELECT 5 AS x"
+    out = materialize_table(spark, name, "SELECT x * 2 AS y FROM tm_header_rows", sql_header=header)
+    assert [r.y for r in out.collect()] == [10]
+    view = ws.table("v")
+    got = materialize_view(spark, view, "SELECT 1 AS one", sql_header="SET spark.sql.ansi.enabled = true")
+    assert got.first().one == 1
+    spark.catalog.dropTempView("tm_header_rows")
