@@ -22,8 +22,9 @@ from tidemark.streaming.jobs import (
     read_files,
     run_to_end,
     upsert_stream,
+    delta_name,
 )
-from tidemark.streaming.writers import SwapWriter, append_with_batch_id, without_replays
+from tidemark.streaming.writers import SwapWriter, append_with_batch_id, compact_versions, without_replays
 from tidemark.operators.strategies import delete_insert_rows
 
 BASE = dt.datetime(2024, 4, 1, 8)
@@ -69,11 +70,14 @@ def test_upsert_survives_a_replayed_batch(spark, ws):
     forget_last_commit(checkpoint)
     for rows in wave2:
         land(spark, rows, landing)
-    upsert_stream(project, table, landing, checkpoint, files_per_batch=1)
+    got = upsert_stream(project, table, landing, checkpoint, files_per_batch=1)
     everything = spark.createDataFrame([r for wave in wave1 + wave2 for r in wave], EVENT_LOG_SCHEMA)
     expected = latest_per_key(everything.select(*UPSERT_COLUMNS), "event_id", VERSION_ORDER)
-    assert as_set(spark.table(table)) == as_set(expected)
-    assert spark.table(table).where(F.col("event_id").isNull()).count() == 2
+    assert as_set(got) == as_set(expected)
+    assert got.where(F.col("event_id").isNull()).count() == 2
+    # Folding the delta into the base changes nothing a reader sees.
+    assert as_set(compact_versions(spark, table, delta_name(table), "event_id")) == as_set(expected)
+    assert spark.table(delta_name(table)).count() == 0
 
 
 def test_hourly_counts_in_update_mode_equal_batch_counts(spark, ws):

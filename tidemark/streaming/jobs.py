@@ -22,7 +22,13 @@ from tidemark.plans.export_load import TEXT_COLUMNS, classify_lines
 from tidemark.plans.event_metrics import USER_SESSIONS_SQL
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
-from tidemark.streaming.writers import SwapWriter, append_with_batch_id, without_replays
+from tidemark.streaming.writers import (
+    DeltaVersionWriter,
+    SwapWriter,
+    append_with_batch_id,
+    resolved_versions,
+    without_replays,
+)
 
 # Expected rows stated as DuckDB SQL over the source tables (registered under their names); tests compare each job with its statement.
 _UPSERT_COLS = "event_id, event_type, user_id, event_time, event_properties, server_upload_time"
@@ -112,21 +118,35 @@ def start_upsert_target(project: EventProject, name: str) -> str:
     return table
 
 
+def delta_name(table: str) -> str:
+    """The table holding versions settled since the base table was last compacted."""
+    return table + "__delta"
+
+
 def upsert_stream(project: EventProject, table: str, folder: str, checkpoint: str, *,
-                  pattern: Optional[str] = None, files_per_batch: Optional[int] = None) -> None:
-    """Keep ``table`` current from event files landing in ``folder``, one version per event id."""
-    stream = read_files(project.spark, folder, EVENT_LOG_SCHEMA, pattern=pattern,
+                  pattern: Optional[str] = None, files_per_batch: Optional[int] = None) -> DataFrame:
+    """Keep ``table`` current from event files landing in ``folder``, one version per event id.
+
+    Micro-batches rewrite only the delta table next to ``table`` (see
+    :class:`DeltaVersionWriter`); :func:`compact_versions` folds it in when
+    convenient. Returns the current rows.
+    """
+    spark = project.spark
+    stream = read_files(spark, folder, EVENT_LOG_SCHEMA, pattern=pattern,
                         files_per_batch=files_per_batch).select(*UPSERT_COLUMNS)
-    writer = SwapWriter(table, lambda cur, b: upsert_versions(cur, b, "event_id", VERSION_ORDER), "upsert")
-    run_to_end(stream, writer, checkpoint, tables=(table,))
+    delta = delta_name(table)
+    writer = DeltaVersionWriter(table, delta, "event_id",
+                                lambda rows: latest_per_key(rows, "event_id", VERSION_ORDER), "upsert")
+    run_to_end(stream, writer, checkpoint, tables=(table, delta))
+    return resolved_versions(spark, table, delta, "event_id")
 
 
 def stream_events_upsert(spark: SparkSession, source_folder: str) -> DataFrame:
     """The later delivery streamed into the deduplicated events table, latest version per id."""
     project = EventProject(spark, source_folder, "stream_upsert")
     table = start_upsert_target(project, "events_current")
-    upsert_stream(project, table, source_folder, project.ws.checkpoint("upsert"), pattern="event_increment.parquet")
-    return spark.table(table)
+    return upsert_stream(project, table, source_folder, project.ws.checkpoint("upsert"),
+                         pattern="event_increment.parquet")
 
 
 def stream_dedupe_event_id(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ makes that replay harmless:
   A batch whose id is not newer than the recorded one is skipped.
 * :func:`append_with_batch_id` appends rows tagged with their batch id; readers
   drop exact repeats, which only a replay can produce.
+* :class:`DeltaVersionWriter` keeps one version per key over a large base
+  table by rewriting only a small delta table per micro-batch.
 """
 
 from __future__ import annotations
@@ -19,7 +21,14 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.relations import property_key, relation_kind, replace_table, table_property, write_new_table
+from tidemark.operators.relations import (
+    property_key,
+    quote_name,
+    relation_kind,
+    replace_table,
+    table_property,
+    write_new_table,
+)
 
 
 class SwapWriter:
@@ -66,3 +75,74 @@ def append_with_batch_id(table: str, batch: DataFrame, batch_id: int) -> None:
 def without_replays(appended: DataFrame) -> DataFrame:
     """Rows of an :func:`append_with_batch_id` table with replayed copies removed."""
     return appended.distinct()
+
+
+class DeltaVersionWriter:
+    """Keep one version per key over a large base table by rewriting only a small delta table.
+
+    ``base`` holds rows as of the last compaction and never changes between
+    compactions. ``delta`` holds, for every key a micro-batch touched since,
+    the version settled against the base, the earlier delta and the batch,
+    plus rows with a NULL key. Readers see :func:`resolved_versions`: base
+    rows whose key is not in the delta, and the delta. A micro-batch reads
+    the base only for the keys it touches and rewrites only the delta,
+    together with the batch id, so a replayed batch is skipped.
+    """
+
+    def __init__(self, base: str, delta: str, key: str, pick: Callable[[DataFrame], DataFrame],
+                 stream_name: str):
+        self.base, self.delta, self.key, self.pick = base, delta, key, pick
+        self.progress = property_key("stream", stream_name)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        value = table_property(spark, self.delta, self.progress)
+        if value is not None and batch_id <= int(value):
+            return
+        key = self.key
+        if not relation_kind(spark, self.base):
+            write_new_table(spark.createDataFrame([], batch.schema), self.base)
+        base = spark.table(self.base)
+        batch = batch.select(base.columns)
+        touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
+        if relation_kind(spark, self.delta):
+            delta = spark.table(self.delta)
+        else:
+            delta = spark.createDataFrame([], base.schema)
+        contested = (
+            base.join(touched, key, "left_semi")
+            .unionByName(delta.join(touched, key, "left_semi"))
+            .unionByName(batch.where(F.col(key).isNotNull()))
+        )
+        rows = (
+            delta.join(touched, key, "left_anti")
+            .unionByName(self.pick(contested))
+            .unionByName(batch.where(F.col(key).isNull()))
+        )
+        replace_table(spark, self.delta, rows, properties={self.progress: str(batch_id)})
+
+
+def resolved_versions(spark, base: str, delta: str, key: str) -> DataFrame:
+    """The current rows of a base and delta pair written by :class:`DeltaVersionWriter`."""
+    base_rows = spark.table(base)
+    if not relation_kind(spark, delta):
+        return base_rows
+    delta_rows = spark.table(delta)
+    delta_keys = delta_rows.where(F.col(key).isNotNull()).select(key).distinct()
+    return base_rows.join(delta_keys, key, "left_anti").unionByName(delta_rows.select(base_rows.columns))
+
+
+def compact_versions(spark, base: str, delta: str, key: str) -> DataFrame:
+    """Fold the delta into the base: the base is rewritten first, then the delta is emptied.
+
+    A stop between the two swaps leaves a delta whose rows equal the new
+    base's rows for the same keys, so readers see the same result.
+    """
+    if not relation_kind(spark, delta):
+        return spark.table(base)
+    progress = {k: v for k, v in spark.sql(f"SHOW TBLPROPERTIES {quote_name(delta)}").collect()
+                if k.startswith("tidemark.stream.")}
+    schema = spark.table(delta).schema
+    replace_table(spark, base, resolved_versions(spark, base, delta, key))
+    replace_table(spark, delta, spark.createDataFrame([], schema), properties=progress)
+    return spark.table(base)
