@@ -24,7 +24,15 @@ from tidemark.streaming.jobs import (
     upsert_stream,
     delta_name,
 )
-from tidemark.streaming.writers import SwapWriter, append_with_batch_id, compact_versions, without_replays
+from tidemark.operators.dedupe import earliest_per_key
+from tidemark.streaming.writers import (
+    DeltaVersionWriter,
+    SwapWriter,
+    append_with_batch_id,
+    compact_versions,
+    resolved_versions,
+    without_replays,
+)
 from tidemark.operators.strategies import delete_insert_rows
 
 BASE = dt.datetime(2024, 4, 1, 8)
@@ -164,3 +172,27 @@ def test_watermarked_counts_finalise_once_and_drop_late_rows(spark, ws):
                ws.checkpoint("wm"), tables=(table,))
     got = sorted((r.window_start.hour, r.events) for r in without_replays(spark.table(table)).collect())
     assert got == [(8, 2), (10, 2), (12, 1)]
+
+
+def test_delta_writer_compacts_and_survives_replay(spark, ws):
+    table, landing, checkpoint = ws.table("first"), ws.folder("landing"), ws.checkpoint("first")
+    waves = [[event(1, 0, 5), event(2, 1, 6)], [event(1, 0, 3, '{"early": 1}'), event(3, 2, 7)],
+             [event(None, 4, 8), event(2, 1, 9), event(4, 5, 10)], [event(5, 6, 11), event(4, 5, 2)]]
+    for rows in waves[:2]:
+        land(spark, rows, landing)
+
+    def run():
+        stream = read_files(spark, landing, EVENT_LOG_SCHEMA, files_per_batch=1)
+        writer = DeltaVersionWriter(table, delta_name(table), "event_id",
+                                    lambda rows: earliest_per_key(rows, "event_id", VERSION_ORDER), "first",
+                                    compact_fraction=0.5, compact_min_rows=1)
+        run_to_end(stream, writer, checkpoint, tables=(table, delta_name(table)))
+
+    run()
+    forget_last_commit(checkpoint)
+    for rows in waves[2:]:
+        land(spark, rows, landing)
+    run()
+    everything = spark.createDataFrame([r for w in waves for r in w], EVENT_LOG_SCHEMA)
+    got = resolved_versions(spark, table, delta_name(table), "event_id")
+    assert as_set(got) == as_set(earliest_per_key(everything, "event_id", VERSION_ORDER))

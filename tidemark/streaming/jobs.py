@@ -150,14 +150,19 @@ def stream_events_upsert(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def stream_dedupe_event_id(spark: SparkSession, source_folder: str) -> DataFrame:
-    """The later delivery streamed with resends dropped: first arrival per event id."""
+    """The later delivery streamed with resends dropped: first arrival per event id.
+
+    Kept with the same merge-on-read writer as the upsert, choosing the
+    earliest version instead of the latest.
+    """
     project = EventProject(spark, source_folder, "stream_dedupe")
     table = project.relation("first_arrivals")
+    delta = delta_name(table)
     stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
-    writer = SwapWriter(table, lambda cur, b: upsert_versions(cur, b, "event_id", VERSION_ORDER, "earliest"),
-                        "dedupe")
-    run_to_end(stream, writer, project.ws.checkpoint("dedupe"), tables=(table,))
-    return spark.table(table)
+    writer = DeltaVersionWriter(table, delta, "event_id",
+                                lambda rows: earliest_per_key(rows, "event_id", VERSION_ORDER), "dedupe")
+    run_to_end(stream, writer, project.ws.checkpoint("dedupe"), tables=(table, delta))
+    return resolved_versions(spark, table, delta, "event_id")
 
 
 HOURLY_KEYS = ["window_start", "event_type"]

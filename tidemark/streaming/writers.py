@@ -16,9 +16,10 @@ makes that replay harmless:
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.relations import (
@@ -26,11 +27,16 @@ from tidemark.operators.relations import (
     quote_name,
     relation_kind,
     replace_table,
+    set_table_properties,
     table_property,
     write_new_table,
 )
 
 
+# Table property holding a base table's row count, recorded when it is written.
+ROWS_KEY = "tidemark.rows"
+
+
 class SwapWriter:
     """Apply each micro-batch by rebuilding a table, exactly once per batch id.
 
@@ -87,12 +93,19 @@ class DeltaVersionWriter:
     rows whose key is not in the delta, and the delta. A micro-batch reads
     the base only for the keys it touches and rewrites only the delta,
     together with the batch id, so a replayed batch is skipped.
+
+    Once the delta holds more than ``compact_fraction`` of the base's rows
+    (and at least ``compact_min_rows``), it is folded into the base, so each
+    row is rewritten a bounded number of times on average, as in a
+    log-structured store.
     """
 
     def __init__(self, base: str, delta: str, key: str, pick: Callable[[DataFrame], DataFrame],
-                 stream_name: str):
+                 stream_name: str, *, compact_fraction: float = 0.1, compact_min_rows: int = 1_000_000):
         self.base, self.delta, self.key, self.pick = base, delta, key, pick
         self.progress = property_key("stream", stream_name)
+        self.compact_fraction = compact_fraction
+        self.compact_min_rows = compact_min_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -101,7 +114,7 @@ class DeltaVersionWriter:
             return
         key = self.key
         if not relation_kind(spark, self.base):
-            write_new_table(spark.createDataFrame([], batch.schema), self.base)
+            write_new_table(spark.createDataFrame([], batch.schema), self.base, properties={ROWS_KEY: "0"})
         base = spark.table(self.base)
         batch = batch.select(base.columns)
         touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
@@ -119,7 +132,18 @@ class DeltaVersionWriter:
             .unionByName(self.pick(contested))
             .unionByName(batch.where(F.col(key).isNull()))
         )
-        replace_table(spark, self.delta, rows, properties={self.progress: str(batch_id)})
+        seen = Observation(f"delta_{uuid.uuid4().hex[:12]}")
+        replace_table(spark, self.delta, rows.observe(seen, F.count(F.lit(1)).alias("n")),
+                      properties={self.progress: str(batch_id)})
+        delta_rows = int(seen.get["n"])
+        recorded = table_property(spark, self.base, ROWS_KEY)
+        if recorded is None:
+            # A base written elsewhere is counted once; it does not change until compaction.
+            recorded = str(spark.table(self.base).count())
+            set_table_properties(spark, self.base, {ROWS_KEY: recorded})
+        base_rows = int(recorded)
+        if delta_rows >= max(self.compact_min_rows, self.compact_fraction * base_rows):
+            compact_versions(spark, self.base, self.delta, key)
 
 
 def resolved_versions(spark, base: str, delta: str, key: str) -> DataFrame:
@@ -136,13 +160,16 @@ def compact_versions(spark, base: str, delta: str, key: str) -> DataFrame:
     """Fold the delta into the base: the base is rewritten first, then the delta is emptied.
 
     A stop between the two swaps leaves a delta whose rows equal the new
-    base's rows for the same keys, so readers see the same result.
+    base's rows for the same keys, so readers see the same result. The new
+    base records its row count, observed while it is written.
     """
     if not relation_kind(spark, delta):
         return spark.table(base)
     progress = {k: v for k, v in spark.sql(f"SHOW TBLPROPERTIES {quote_name(delta)}").collect()
                 if k.startswith("tidemark.stream.")}
     schema = spark.table(delta).schema
-    replace_table(spark, base, resolved_versions(spark, base, delta, key))
+    counted = Observation(f"compact_{uuid.uuid4().hex[:12]}")
+    merged = resolved_versions(spark, base, delta, key).observe(counted, F.count(F.lit(1)).alias("n"))
+    replace_table(spark, base, merged, properties=lambda: {ROWS_KEY: str(counted.get["n"])})
     replace_table(spark, delta, spark.createDataFrame([], schema), properties=progress)
     return spark.table(base)
