@@ -7,9 +7,10 @@ at any point and restarted from its checkpoint ends as an uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from tidemark.plans.event_metrics import USER_SESSIONS_SQL
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
 from tidemark.streaming.writers import (
+    ROWS_KEY,
     DeltaVersionWriter,
     SwapWriter,
     append_with_batch_id,
@@ -114,7 +116,9 @@ def start_upsert_target(project: EventProject, name: str) -> str:
     """The upsert target at the start: the feed with resends collapsed to their latest version."""
     table = project.relation(name)
     start = latest_per_key(project.source("event_log"), "event_id", VERSION_ORDER).select(*UPSERT_COLUMNS)
-    replace_table(project.spark, table, start)
+    counted = Observation(f"start_{uuid.uuid4().hex[:12]}")
+    replace_table(project.spark, table, start.observe(counted, F.count(F.lit(1)).alias("n")),
+                  properties=lambda: {ROWS_KEY: str(counted.get["n"])})
     return table
 
 
