@@ -282,8 +282,13 @@ def ingest_export_stream(project: EventProject, folder: str, good_table: str, qu
         for table in (good_table, quarantine_table):
             session.catalog.refreshTable(table)
         judged = classify_lines(batch)
-        stored = session.table(good_table).select("source_file", "line_no").unionByName(
-            session.table(quarantine_table).select("source_file", "line_no"))
+        # A line can only repeat a stored line of the same file: look at those files only.
+        files = batch.select("source_file").distinct()
+        stored = (
+            session.table(good_table).select("source_file", "line_no")
+            .unionByName(session.table(quarantine_table).select("source_file", "line_no"))
+            .join(files, "source_file", "left_semi")
+        )
         # Judged once, read by both writes; a lost cached block is recomputed from the batch.
         fresh = judged.join(stored, ["source_file", "line_no"], "left_anti").persist()
         try:
