@@ -66,7 +66,7 @@ def test_spark_types(spark):
 
 
 def test_parsing_accepts_exactly_one_form(spark):
-    texts = [" 42 ", "+7", "-3", "123.0", "N/A", "", None, "1e3", "9223372036854775808"]
+    texts = ["\u00a042\t", "+7", "-3", "123.0", "N/A", "", None, "1e3", "9223372036854775808"]
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     assert [r[0] for r in df.select(parse_bigint("x")).collect()] == [42, 7, -3, None, None, None, None, None, None]
     doubles = [r[0] for r in df.select(parse_double("x")).collect()]

@@ -27,8 +27,8 @@ def _col(c: Union[str, Column]) -> Column:
 
 
 def stripped(c: Union[str, Column]) -> Column:
-    """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Text without surrounding white space: spaces, tabs, line breaks and Unicode spaces."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def blank_as_null(c: Union[str, Column]) -> Column:
