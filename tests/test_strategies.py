@@ -187,3 +187,31 @@ def test_merge_with_awkward_column_names(spark):
     assert out.columns == ["k", "we{ird}", "b`q"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, "b", "x"), (2, "c", None)]
     assert [v.name for v in spark.catalog.listTables() if v.isTemporary] == []
+
+
+row2 = st.tuples(key, st.one_of(st.none(), st.sampled_from(["a", "b"])), st.text("xyz", max_size=3))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=st.lists(row2, max_size=6), batch=st.lists(row2, max_size=6))
+def test_composite_keys_match_duckdb(spark, target, batch):
+    t, s = spark.createDataFrame(target, SCHEMA), spark.createDataFrame(batch, SCHEMA)
+    keys = ["k", "k2"]
+    ours = sorted((tuple(r) for r in delete_insert_rows(t, s, keys).collect()), key=repr)
+    theirs = _duck(target, batch, "DELETE FROM t WHERE (k, k2) IN (SELECT k, k2 FROM s "
+                                  "WHERE k IS NOT NULL AND k2 IS NOT NULL); INSERT INTO t SELECT * FROM s")
+    assert ours == theirs
+    t_keys = {(a, b) for a, b, _ in target if a is not None and b is not None}
+    counts = {}
+    for a, b, _ in batch:
+        counts[(a, b)] = counts.get((a, b), 0) + 1
+    if any(k in t_keys and n > 1 for k, n in counts.items()):
+        with pytest.raises(DuplicateBatchKey):
+            check_merge_batch(t, s, keys)
+        return
+    check_merge_batch(t, s, keys)
+    ours = sorted((tuple(r) for r in merge_rows(t, s, keys).collect()), key=repr)
+    theirs = _duck(target, batch, "MERGE INTO t USING s ON t.k = s.k AND t.k2 = s.k2 "
+                                  "WHEN MATCHED THEN UPDATE SET k = s.k, k2 = s.k2, v = s.v "
+                                  "WHEN NOT MATCHED THEN INSERT VALUES (s.k, s.k2, s.v)")
+    assert ours == theirs
