@@ -55,3 +55,10 @@ def test_model_not_built_is_an_error(spark, ws, sf001):
 def test_hooks_run_in_order(spark, ws, sf001):
     audit = model_jobs.write_with_hooks(spark, sf001)
     assert [r.phase for r in audit.orderBy("seq").collect()] == ["pre_outside", "pre_inside", "post_inside", "post_outside"]
+
+
+def test_stage_batch_has_one_load_time_and_the_rows_past_the_mark(spark, sf001):
+    staged = incremental_jobs.stage_batch(spark, sf001)
+    assert staged.select("loaded_at").distinct().count() == 1
+    past = incremental_jobs.high_water_mark(spark, sf001)
+    assert staged.count() == past.count()

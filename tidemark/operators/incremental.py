@@ -120,6 +120,7 @@ def stored_mark(spark: SparkSession, name: str, target: DataFrame, column: str)
 
 
 def _mark_properties(target_schema, column: Optional[str], mark) -> Optional[dict[str, str]]:
+    """The table property recording ``mark``, when the column's type can be stored as text."""
     if column and can_store_mark(target_schema[column].dataType):
         return {mark_property(column): mark_to_text(mark)}
     return None
