@@ -62,3 +62,17 @@ def test_stage_batch_has_one_load_time_and_the_rows_past_the_mark(spark, sf001):
     assert staged.select("loaded_at").distinct().count() == 1
     past = incremental_jobs.high_water_mark(spark, sf001)
     assert staged.count() == past.count()
+
+
+def test_a_failing_model_skips_only_its_readers(spark):
+    def fail():
+        raise RuntimeError("made-up failure for the test")
+
+    models = [
+        ("a", (), lambda: spark.range(1)),
+        ("b", (), fail),
+        ("c", ("b",), lambda: spark.range(2)),
+        ("d", ("c",), lambda: spark.range(3)),
+        ("e", ("a",), lambda: spark.range(4)),
+    ]
+    assert [name for name, _ in model_jobs.build_in_order(models)] == ["a", "e"]

@@ -316,6 +316,29 @@ BUILD_REPORT_SCHEMA = T.StructType(
 )
 
 
+def build_in_order(models) -> list[tuple[str, DataFrame]]:
+    """Build ``(name, needs, build)`` models in the given dependency order.
+
+    A model whose build raises is logged and skipped, and so is every model
+    that needs it, directly or through another; the others still build.
+    Returns the built models with the relation each build returned.
+    """
+    built, failed, out = set(), set(), []
+    for name, needs, build in models:
+        if any(n in failed or n not in built for n in needs):
+            failed.add(name)
+            continue
+        try:
+            relation = build()
+        except Exception:
+            log.exception("model %s failed; models that read it are skipped", name)
+            failed.add(name)
+            continue
+        built.add(name)
+        out.append((name, relation))
+    return out
+
+
 def run_all_models(spark: SparkSession, source_folder: str) -> DataFrame:
     """Build every model in dependency order; a failure skips only the models that read it.
 
@@ -332,17 +355,8 @@ def run_all_models(spark: SparkSession, source_folder: str) -> DataFrame:
             lambda: load_events(project, project.source("event_log"), FIRST_LOAD_AT).table(spark),
         ),
     ]
-    built, failed, report = set(), set(), []
-    for name, needs, build in models:
-        if any(n in failed or n not in built for n in needs):
-            failed.add(name)
-            continue
-        try:
-            out = build()
-        except Exception:
-            log.exception("model %s failed; models that read it are skipped", name)
-            failed.add(name)
-            continue
-        built.add(name)
-        report.append((name, relation_kind(spark, project.relation(name)), out.count()))
+    report = [
+        (name, relation_kind(spark, project.relation(name)), relation.count())
+        for name, relation in build_in_order(models)
+    ]
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
