@@ -16,8 +16,9 @@ into fixed time chunks instead:
    aggregation with map-side partial aggregation then yields one row per
    session.
 
-Before step 1, rows are counted per (user, chunk) with a map-side combined
-aggregation. A chunk holding more than ``rows_per_piece`` rows (a burst of one
+Before step 1, repeated (user, instant) rows collapse into one weighted row
+with a map-side combined aggregation, so copies of one event cannot pile up
+in one sort; then rows are counted per (user, chunk). A chunk holding more than ``rows_per_piece`` rows (a burst of one
 account) is cut into equal time slices, so no single sort exceeds that budget
 on evenly spread bursts. There can be at most rows / ``rows_per_piece`` such
 chunks, so their list is broadcast when it is at most ``max_broadcast_pieces``
@@ -92,6 +93,9 @@ def sessionize(
             F.col(time).alias("t"),
             (F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")).alias("w"),
         )
+        # Copies of one instant are one row with a weight, combined map-side before any shuffle.
+        .groupBy("k", "t")
+        .agg(F.sum("w").alias("w"))
         .withColumn("us", micros)
         .withColumn("chunk", F.floor(F.col("us") / F.lit(chunk_us)))
     )
