@@ -1,0 +1 @@
+"""Column expressions: type labels and casts, text parsing, JSON fields, time and text helpers."""
