@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import event_metrics, incremental_jobs, model_jobs
+from expected_sql import assert_same_rows
+from tidemark.plans import event_metrics, export_load, incremental_jobs, model_jobs
 from tidemark.operators.relations import quote_name, relation_kind
 from tidemark.plans.project import SECOND_LOAD_AT, EventProject, load_events
 from tidemark.sources import SchemaMismatch, event_project_sources, read_source
@@ -76,3 +77,27 @@ def test_a_failing_model_skips_only_its_readers(spark):
         ("e", ("a",), lambda: spark.range(4)),
     ]
     assert [name for name, _ in model_jobs.build_in_order(models)] == ["a", "e"]
+
+
+QUARANTINE_SQL = f"""
+SELECT DISTINCT source_file, line_no, raw_event_id, reason FROM (
+  SELECT c.source_file, c.line_no, x.event_id AS raw_event_id,
+    CASE WHEN c.event_id IS NULL THEN 'event_id'
+         WHEN coalesce(c.u, '') <> '' AND c.user_id IS NULL THEN 'user_id'
+         WHEN coalesce(c.t, '') <> '' AND c.event_time IS NULL THEN 'event_time'
+         WHEN coalesce(c.r, '') <> '' AND c.revenue IS NULL THEN 'revenue' END AS reason
+  FROM ({export_load._CONFORMED}) c
+  JOIN event_export_text x USING (source_file, line_no))
+WHERE reason IS NOT NULL
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quarantine_holds_each_bad_line_once_with_its_reason(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    project = EventProject(spark, path, "quarantine")
+    result = export_load.load_export(spark, project.source("event_export_text"),
+                                     project.relation("good"), project.relation("bad"))
+    bad = spark.table(result.quarantine_table).select("source_file", "line_no", "raw_event_id", "reason")
+    assert_same_rows(bad, path, QUARANTINE_SQL)
+    assert result.bad_lines == bad.count() and result.good_lines == spark.table(result.good_table).count()
