@@ -6,7 +6,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import re
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.functions import types as wt
@@ -151,3 +155,32 @@ def test_conform_rejects_unknown_type(spark):
 
     with pytest.raises(ValueError):
         conform_types(spark.createDataFrame([("1",)], "v string"), {"v": "foo"})
+
+
+def _python_bigint(text):
+    if text is None:
+        return None
+    s = text.strip()
+    if re.fullmatch(r"[+-]?[0-9]+", s) and -(2**63) <= int(s) < 2**63:
+        return int(s)
+    return None
+
+
+def _python_double(text):
+    if text is None:
+        return None
+    s = text.strip()
+    return float(s) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s) else None
+
+
+# Made-up text fields mixing digits, signs, points, spaces and letters.
+field = st.one_of(st.none(), st.text(alphabet="0123456789+-. eE,\t", max_size=8))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(field, min_size=1, max_size=20))
+def test_parsers_match_python_rules(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    got = df.select(parse_bigint("x").alias("i"), parse_double("x").alias("d")).collect()
+    assert [r.i for r in got] == [_python_bigint(v) for v in values]
+    assert [r.d for r in got] == [_python_double(v) for v in values]
