@@ -18,9 +18,9 @@ into fixed time chunks instead:
 
 Before step 1, repeated (user, instant) rows collapse into one weighted row
 with a map-side combined aggregation, so copies of one event cannot pile up
-in one sort; then rows are counted per (user, chunk). A chunk holding more than ``rows_per_piece`` rows (a burst of one
-account) is cut into equal time slices, so no single sort exceeds that budget
-on evenly spread bursts. There can be at most rows / ``rows_per_piece`` such
+in one sort; then rows are counted per (user, chunk). A chunk holding more
+than ``rows_per_piece`` rows (a burst of one account) is cut into equal time
+slices, so no single sort exceeds that budget on evenly spread bursts. There can be at most rows / ``rows_per_piece`` such
 chunks, so their list is broadcast when it is at most ``max_broadcast_pieces``
 long, and joined with a shuffle otherwise.
 
