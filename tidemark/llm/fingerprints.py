@@ -126,44 +126,32 @@ def fingerprint_text(cells: Column) -> Column:
 def count_differences(pairs: DataFrame, digests: DataFrame) -> DataFrame:
     """(pair, differing): how many digests differ within each pair of texts.
 
-    ``pairs`` has (pair, cells): a pair's id and the difference of its fingerprints.
-    ``digests`` has (pair, digest): both texts' digests, read only for pairs that need larger
-    tables. A digest in both texts cancels out there as well. Equal texts differ by 0.
+    ``pairs`` has (pair, cells, held): a pair's id, the difference of its fingerprints, and how
+    many digests both texts have. ``digests`` has (pair, digest): both texts' digests, read
+    only for pairs that need larger tables. A digest of both texts cancels out there as well.
     """
-    peeled = checkpointed(
-        pairs.withColumn("peeled", peel(F.col("cells"))).select(
-            "pair",
-            _emptied(F.col("peeled.cells")).alias("done"),
-            F.size(F.array_distinct("peeled.found")).cast("long").alias("differing"),
-        )
-    )
-    counted = peeled.where("done").select("pair", "differing")
-    rows = digests.join(peeled.where("NOT done").select("pair"), "pair").withColumn("part", F.lit(0).cast("long"))
-    stuck = rows.groupBy("pair", "part").agg(F.count("*").alias("held"))
+
+    def recover(tables: DataFrame, keys: list[str]) -> DataFrame:
+        state = tables.withColumn("peeled", peel(F.col("cells")))
+        found = F.size(F.array_distinct("peeled.found")).cast("long")
+        return checkpointed(state.select(*keys, F.when(_emptied(F.col("peeled.cells")), found).alias("differing")))
+
+    peeled = recover(pairs, ["pair", "held"])
+    counted = peeled.where("differing IS NOT NULL").select("pair", "differing")
+    stuck = peeled.where("differing IS NULL").select("pair", "held")
+    rows = digests.join(stuck, "pair").withColumn("tables", F.ceil(F.col("held") / _LOAD) + 1)
+    rows = rows.select("pair", F.pmod(F.xxhash64("digest", F.lit(0)), F.col("tables")).alias("part"), "digest")
     attempt = 0
     while True:
-        attempt += 1
-        seed = F.lit(attempt)
-        tables = F.greatest(F.ceil(F.col("held") / _LOAD), F.lit(2))
-        rows = rows.join(stuck, ["pair", "part"]).select(
-            "pair", F.xxhash64("part", F.pmod(F.xxhash64("digest", seed), tables), seed).alias("part"), "digest"
-        )
-        retried = checkpointed(
-            sketch_tables(rows, ["pair", "part"])
-            .withColumn("peeled", peel(F.col("cells")))
-            .select(
-                "pair",
-                "part",
-                _emptied(F.col("peeled.cells")).alias("done"),
-                F.size(F.array_distinct("peeled.found")).cast("long").alias("differing"),
-            )
-        )
-        counted = counted.unionByName(retried.where("done").select("pair", "differing"))
-        left = retried.where("NOT done").select("pair", "part")
+        retried = recover(sketch_tables(rows, ["pair", "part"]), ["pair", "part"])
+        counted = counted.unionByName(retried.where("differing IS NOT NULL").select("pair", "differing"))
+        left = retried.where("differing IS NULL").select("pair", "part")
         if left.isEmpty():
             return counted.groupBy("pair").agg(F.sum("differing").alias("differing"))
-        rows = checkpointed(rows.join(left, ["pair", "part"]))
-        stuck = rows.groupBy("pair", "part").agg(F.count("*").alias("held"))
+        # A stuck table held few digests: dealt to 64 tables, they hardly ever get stuck again.
+        attempt += 1
+        again = F.xxhash64("part", F.pmod(F.xxhash64("digest", F.lit(attempt)), F.lit(64)), F.lit(attempt))
+        rows = checkpointed(rows.join(left, ["pair", "part"], "left_semi").select("pair", again.alias("part"), "digest"))
 
 
 def likeness(sizes: Column, differing: Column) -> Column:
