@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import code_points, lower_table, mixed, text_groups
+from tidemark.llm.arrays import code_points, lower_table, text_groups
 from tidemark.llm.shared import read_table
 
 Q = 8
@@ -24,8 +24,8 @@ EDIT_RATE = 0.08
 #: Benchmark characters searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
-#: Entries of the table that tells most q-grams of documents from those of the benchmark.
-_FILTER = 1 << 22
+#: Size, in bits of the hash, of the table that tells most q-grams of documents from those of the benchmark.
+_FILTER_BITS = 22
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -37,11 +37,11 @@ def normalised(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of the Q code points from each place on."""
+    """A hash of the Q code points from each place on; its high bits are the best mixed."""
     grams = codes.astype(np.uint64)
     for step in (1, 2, 4):
         grams = grams[:-step] + grams[step:] * np.uint64(pow(_ODD, step, 1 << 64))
-    return mixed(grams)
+    return grams
 
 
 class BenchmarkIndex:
@@ -65,15 +65,15 @@ class BenchmarkIndex:
         self.grams = every[order]
         self.owners = np.concatenate([np.empty(0, np.int64), *owners])[order].astype(np.int64)
         self.places = np.concatenate([np.empty(0, np.int64), *places])[order].astype(np.int64)
-        self.filter = np.zeros(_FILTER, bool)
-        self.filter[self.grams % np.uint64(_FILTER)] = True
+        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
     def matches(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, start, stop, edits) of the best match of each item in each text."""
         if len(codes) < Q or not len(self.grams):
             return
         grams = gram_hashes(codes)
-        hits = np.flatnonzero(self.filter[grams % np.uint64(_FILTER)])
+        hits = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(self.grams, grams[hits], "left")
         counts = np.searchsorted(self.grams, grams[hits], "right") - low
         hits, low, counts = hits[counts > 0], low[counts > 0], counts[counts > 0]

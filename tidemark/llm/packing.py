@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class WordTokens(dict):
     tokenizing the text.
     """
 
-    def __init__(self, tokenizer, kind: str, most: int = 200_000):
+    def __init__(self, tokenizer, kind: str, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.kind, self.most = tokenizer, kind, most
 
@@ -62,11 +63,17 @@ class WordTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
+@cache
+def _word_tokens(vocabulary: str, kind: str) -> WordTokens:
+    """One store of words for all tasks of a Python process."""
+    from tokenizers import Tokenizer
+
+    return WordTokens(Tokenizer.from_str(vocabulary), kind)
+
+
 def _tokenize(vocabulary: str, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokens = WordTokens(Tokenizer.from_str(vocabulary), kind)
+        tokens = _word_tokens(vocabulary, kind)
         end, width = np.array([END_ID], kind).tobytes(), np.dtype(kind).itemsize
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
