@@ -9,6 +9,7 @@ last sequence can be short.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -17,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -26,7 +28,10 @@ from tidemark.llm.shared import read_table, stored
 
 #: Ends every document.
 END_ID = 1
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+
+#: How byte-level BPE cuts text into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A space with white space on both sides is part of a run that must be tokenized as a whole.
 _JOINED_SPACE = re.compile(r"\s (?:\s|\Z)")
@@ -40,13 +45,12 @@ class WordTokens(dict):
     tokenizing the text.
     """
 
-    def __init__(self, tokenizer, kind: str, most: int = 600_000):
+    def __init__(self, encoding: tiktoken.Encoding, kind: str, most: int = 600_000):
         super().__init__()
-        self.tokenizer, self.kind, self.most = tokenizer, kind, most
+        self.encoding, self.kind, self.most = encoding, kind, most
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.kind).tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), self.kind).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(" " + word)
@@ -63,17 +67,22 @@ class WordTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
+def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """Byte-level BPE from lines of a token in base 64 and its rank; one id behind them ends texts."""
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    end = {"<|endoftext|>": len(tokens)}
+    return tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=end)
+
+
 @cache
-def _word_tokens(vocabulary: str, kind: str) -> WordTokens:
+def _word_tokens(ranks: bytes, kind: str) -> WordTokens:
     """One store of words for all tasks of a Python process."""
-    from tokenizers import Tokenizer
-
-    return WordTokens(Tokenizer.from_str(vocabulary), kind)
+    return WordTokens(load_encoding(ranks), kind)
 
 
-def _tokenize(vocabulary: str, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(ranks: bytes, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_tokens(vocabulary, kind)
+        tokens = _word_tokens(ranks, kind)
         end, width = np.array([END_ID], kind).tobytes(), np.dtype(kind).itemsize
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -119,15 +128,13 @@ def pack(documents: DataFrame, vocabulary_file: str, *, key: str = "doc_id", tex
     NULL or empty text has only the end. Repeated rows are packed each, a NULL key stays
     NULL, an empty table gives no pieces, and other columns are ignored.
     """
-    with open(vocabulary_file, encoding="utf-8") as file:
-        vocabulary = file.read()
-    kind = "<u4"
-    if _vocabulary_size(vocabulary) <= 1 << 16:
-        kind = "<u2"
+    with open(vocabulary_file, "rb") as file:
+        ranks = file.read()
+    kind = "<u2" if ranks.count(b"\n") < 1 << 16 else "<u4"
     keyed = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = keyed.schema["key"].dataType.simpleString()
     tokenized = stored(
-        keyed.mapInArrow(_tokenize(vocabulary, kind), f"key {key_type}, part int, start long, tokens long, ids binary"),
+        keyed.mapInArrow(_tokenize(ranks, kind), f"key {key_type}, part int, start long, tokens long, ids binary"),
         "tokens",
     )
     totals = tokenized.groupBy("part").agg(F.max(F.col("start") + F.col("tokens")).alias("total"))
@@ -140,12 +147,6 @@ def pack(documents: DataFrame, vocabulary_file: str, *, key: str = "doc_id", tex
     ).withColumnRenamed("key", key)
 
 
-def _vocabulary_size(vocabulary: str) -> int:
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(vocabulary).get_vocab_size()
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
     return pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
