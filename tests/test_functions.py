@@ -184,3 +184,9 @@ def test_parsers_match_python_rules(spark, values):
     got = df.select(parse_bigint("x").alias("i"), parse_double("x").alias("d")).collect()
     assert [r.i for r in got] == [_python_bigint(v) for v in values]
     assert [r.d for r in got] == [_python_double(v) for v in values]
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    texts = ['{"a": 1}', ' {"a": 1} \n', '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '{"a": 1}}', '{"a": 1', "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "p string").select(integer_field(parse_object("p"), "a").alias("a"))
+    assert [r.a for r in df.collect()] == [1, 1] + [None] * 8

@@ -9,9 +9,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from plans_text import plan_text
-from tidemark.operators.incremental import incremental, stage_batch, stored_mark
-from tidemark.operators.marks import current_mark, high_water_mark, mark_property
-from tidemark.operators.relations import staging_name, table_property, relation_kind
+from tidemark.operators.incremental import incremental, stage_batch
+from tidemark.operators.marks import high_water_mark
+from tidemark.operators.relations import relation_kind, staging_name, truncate_table
 
 SCHEMA = "id bigint, ts timestamp_ntz, v string"
 
@@ -51,18 +51,23 @@ def test_two_runs_equal_one_full_load(spark, ws):
     incremental(spark, name, rows(spark, first + second), unique_key="id", mark_column="ts")
     got = sorted((r.id, r.v) for r in spark.table(name).collect())
     assert got == [(1, "a"), (2, "b2"), (3, "c")]
-    # The recorded mark equals the table's maximum.
-    assert stored_mark(spark, name, spark.table(name), "ts") == current_mark(spark.table(name), "ts")
-    assert table_property(spark, name, mark_property("ts")) == "2024-01-04 00:00:00"
     assert relation_kind(spark, staging_name(name)) is None
 
 
-def test_append_keeps_mark_consistent(spark, ws):
+def test_mark_follows_the_table_whoever_wrote_it(spark, ws):
     name = ws.table("events")
-    incremental(spark, name, rows(spark, [(1, "2024-01-01 00:00:00", "a")]), strategy="append", mark_column="ts")
-    incremental(spark, name, rows(spark, [(1, "2024-01-05 00:00:00", "a2")]), strategy="append", mark_column="ts")
-    assert spark.table(name).count() == 2
-    assert table_property(spark, name, mark_property("ts")) == "2024-01-05 00:00:00"
+    both = rows(spark, [(1, "2024-01-01 00:00:00", "a"), (2, "2024-01-05 00:00:00", "b")])
+
+    def load():
+        return incremental(spark, name, both, strategy="append", mark_column="ts").batch_rows
+
+    load()
+    truncate_table(spark, name)
+    assert load() == 2
+    assert load() == 0
+    truncate_table(spark, name)
+    rows(spark, [(3, "2024-01-03 00:00:00", "c")]).write.insertInto(name)
+    assert load() == 1
 
 
 def test_staged_batch_is_evaluated_once(spark, ws):

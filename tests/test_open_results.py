@@ -9,6 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
+from tidemark.operators.relations import materialize_view as store_view
 from tidemark.plans import event_metrics, incremental_jobs
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA
@@ -116,3 +117,26 @@ def test_replay_matches_one_merge_per_day(spark, ws):
     got = incremental_jobs.replay_by_upload_day(project, df)
     ours = sorted(((r.event_id, r.event_time, r.loaded_at.replace(tzinfo=None)) for r in got.collect()), key=repr)
     assert ours == _brute_replay(feed)
+
+
+def test_sample_does_not_depend_on_scan_splits(spark, sf001):
+    def ids():
+        return sorted(r.event_id for r in event_metrics.sample_events_fraction(spark, sf001, fraction=0.2).collect())
+
+    whole, before = ids(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert ids() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_views_follow_files_added_to_their_source(spark, ws, sf001):
+    folder = ws.folder("sources")
+    events = spark.read.parquet(f"{sf001}/event_log.parquet")
+    events.write.parquet(f"{folder}/event_log.parquet")
+    project = EventProject(spark, folder, workspace=ws)
+    store_view(spark, ws.table("all_events"), f"SELECT * FROM {project.source_files('event_log')}")
+    before = spark.table(ws.table("all_events")).count()
+    events.write.mode("append").parquet(f"{folder}/event_log.parquet")
+    assert spark.table(ws.table("all_events")).count() == 2 * before

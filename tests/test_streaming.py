@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import latest_per_key
@@ -21,16 +22,13 @@ from tidemark.streaming.jobs import (
     ingest_export_stream,
     read_files,
     run_to_end,
+    stream_dedupe_event_id,
     upsert_stream,
-    delta_name,
 )
-from tidemark.operators.dedupe import earliest_per_key
+from tidemark.operators.relations import building_name, set_aside_name
 from tidemark.streaming.writers import (
-    DeltaVersionWriter,
     SwapWriter,
     append_with_batch_id,
-    compact_versions,
-    resolved_versions,
     without_replays,
 )
 from tidemark.operators.strategies import delete_insert_rows
@@ -83,9 +81,7 @@ def test_upsert_survives_a_replayed_batch(spark, ws):
     expected = latest_per_key(everything.select(*UPSERT_COLUMNS), "event_id", VERSION_ORDER)
     assert as_set(got) == as_set(expected)
     assert got.where(F.col("event_id").isNull()).count() == 2
-    # Folding the delta into the base changes nothing a reader sees.
-    assert as_set(compact_versions(spark, table, delta_name(table), "event_id")) == as_set(expected)
-    assert spark.table(delta_name(table)).count() == 0
+    assert as_set(spark.table(table)) == as_set(expected)
 
 
 def test_hourly_counts_in_update_mode_equal_batch_counts(spark, ws):
@@ -174,25 +170,43 @@ def test_watermarked_counts_finalise_once_and_drop_late_rows(spark, ws):
     assert got == [(8, 2), (10, 2), (12, 1)]
 
 
-def test_delta_writer_compacts_and_survives_replay(spark, ws):
-    table, landing, checkpoint = ws.table("first"), ws.folder("landing"), ws.checkpoint("first")
-    waves = [[event(1, 0, 5), event(2, 1, 6)], [event(1, 0, 3, '{"early": 1}'), event(3, 2, 7)],
-             [event(None, 4, 8), event(2, 1, 9), event(4, 5, 10)], [event(5, 6, 11), event(4, 5, 2)]]
-    for rows in waves[:2]:
-        land(spark, rows, landing)
-
-    def run():
-        stream = read_files(spark, landing, EVENT_LOG_SCHEMA, files_per_batch=1)
-        writer = DeltaVersionWriter(table, delta_name(table), "event_id",
-                                    lambda rows: earliest_per_key(rows, "event_id", VERSION_ORDER), "first",
-                                    compact_fraction=0.5, compact_min_rows=1)
-        run_to_end(stream, writer, checkpoint, tables=(table, delta_name(table)))
-
-    run()
-    forget_last_commit(checkpoint)
-    for rows in waves[2:]:
-        land(spark, rows, landing)
-    run()
-    everything = spark.createDataFrame([r for w in waves for r in w], EVENT_LOG_SCHEMA)
-    got = resolved_versions(spark, table, delta_name(table), "event_id")
-    assert as_set(got) == as_set(earliest_per_key(everything, "event_id", VERSION_ORDER))
+def add_rows(current, batch):
+    return batch if current is None else current.unionByName(batch)
+
+
+@pytest.mark.parametrize("stopped", ["built", "between renames", "before clean-up"])
+def test_writer_goes_on_after_a_stop(spark, ws, stopped):
+    table = ws.table("kept")
+    batches = [spark.createDataFrame([(i,), (None,)], "id bigint") for i in range(3)]
+    writer = SwapWriter(table, add_rows, "rows")
+    for i in range(2):
+        writer(batches[i], i)
+    # What a writer stopped at this point of its next replacement leaves behind.
+    if stopped == "built":
+        spark.table(table).limit(1).write.saveAsTable(building_name(table))
+    elif stopped == "between renames":
+        spark.table(table).limit(1).write.saveAsTable(building_name(table))
+        spark.sql(f"ALTER TABLE {table} RENAME TO {set_aside_name(table)}")
+    else:
+        spark.table(table).limit(1).write.saveAsTable(set_aside_name(table))
+    writer(batches[1], 1)
+    writer(batches[2], 2)
+    assert sorted((r.id is None, r.id) for r in spark.table(table).where("id IS NOT NULL").collect()) == [(False, i) for i in range(3)]
+    assert spark.table(table).where("id IS NULL").count() == 3
+
+
+def test_two_streams_of_one_table_keep_their_progress(spark, ws):
+    table = ws.table("shared")
+    one, two = SwapWriter(table, add_rows, "one"), SwapWriter(table, add_rows, "two")
+    rows = spark.range(2)
+    for writer in (one, two, one, two):
+        writer(rows, 0)
+    assert spark.table(table).count() == 4
+
+
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_delivery_may_be_a_folder_of_files(spark, ws, files):
+    folder = ws.folder("sources")
+    events = spark.createDataFrame([event(i, i, i) for i in range(6)] if files else [], EVENT_LOG_SCHEMA)
+    events.repartition(max(files, 1)).write.parquet(f"{folder}/event_increment.parquet")
+    assert stream_dedupe_event_id(spark, folder).count() == (6 if files else 0)

@@ -26,15 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.marks import (
-    can_store_mark,
-    current_mark,
-    later_mark,
-    mark_from_text,
-    mark_property,
-    mark_to_text,
-    past_mark,
-)
+from tidemark.operators.marks import current_mark, past_mark
 from tidemark.operators.relations import (
     Hook,
     _drop,
@@ -42,10 +34,7 @@ from tidemark.operators.relations import (
     relation_kind,
     replace_table,
     run_hooks,
-    set_table_properties,
     staging_name,
-    table_property,
-    unset_table_property,
     write_new_table,
 )
 from tidemark.operators.strategies import (
@@ -78,27 +67,21 @@ class StagedBatch:
 
     frame: DataFrame
     rows: int
-    mark: Optional[object]
 
 
-def stage_batch(spark: SparkSession, name: str, batch: DataFrame, mark_column: Optional[str] = None) -> StagedBatch:
+def stage_batch(spark: SparkSession, name: str, batch: DataFrame) -> StagedBatch:
     """Evaluate a batch once into the staging table of ``name`` and read it back.
 
     Every later read returns the same rows, whatever happens to the source.
-    The row count and the greatest ``mark_column`` value are observed while
-    the batch is written, without a second pass. The count only decides
-    whether the batch is empty and a maximum does not change when counted
-    twice, so both stay right if a stage is re-run after an executor loss.
+    The row count is observed while the batch is written, without a second
+    pass. It only decides whether the batch is empty, so it stays right if a
+    stage is re-run after an executor loss.
     """
     staged = staging_name(name)
     _drop(spark, staged, "table")
     obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if mark_column:
-        metrics.append(F.max(mark_column).alias("mark"))
-    write_new_table(batch.observe(obs, *metrics), staged)
-    seen = obs.get
-    return StagedBatch(spark.table(staged), int(seen["rows"]), seen.get("mark"))
+    write_new_table(batch.observe(obs, F.count(F.lit(1)).alias("rows")), staged)
+    return StagedBatch(spark.table(staged), int(obs.get["rows"]))
 
 
 def drop_staged(spark: SparkSession, name: str) -> None:
@@ -106,39 +89,6 @@ def drop_staged(spark: SparkSession, name: str) -> None:
     _drop(spark, staging_name(name), "table")
 
 
-def stored_mark(spark: SparkSession, name: str, target: DataFrame, column: str) -> Optional[object]:
-    """The target's high-water mark: read from the table when a load recorded it, else computed.
-
-    Loads record the mark in a table property of the very table they swap
-    in, so it always describes that table's rows and a run need not scan a
-    large target for its maximum.
-    """
-    text = table_property(spark, name, mark_property(column))
-    if text is not None:
-        return mark_from_text(text, target.schema[column].dataType)
-    return current_mark(target, column)
-
-
-def _mark_properties(target_schema, column: Optional[str], mark) -> Optional[dict[str, str]]:
-    """The table property recording ``mark``, when the column's type can be stored as text."""
-    if column and can_store_mark(target_schema[column].dataType):
-        return {mark_property(column): mark_to_text(mark)}
-    return None
-
-
-def _full_build(spark: SparkSession, name: str, model: DataFrame, mark_column: Optional[str]) -> None:
-    """Write the whole model as the table, recording its mark from the same pass."""
-    if not mark_column or not can_store_mark(model.schema[mark_column].dataType):
-        replace_table(spark, name, model)
-        return
-    obs = Observation(f"build_{uuid.uuid4().hex[:8]}")
-    observed = model.observe(obs, F.max(mark_column).alias("mark"))
-    replace_table(
-        spark, name, observed,
-        properties=lambda: {mark_property(mark_column): mark_to_text(obs.get.get("mark"))},
-    )
-
-
 def incremental(
     spark: SparkSession,
     name: str,
@@ -164,37 +114,29 @@ def incremental(
     kind = relation_kind(spark, name)
     if kind is None or kind == "view" or full_refresh:
         mode = "first_load" if kind is None else "full_refresh"
-        _full_build(spark, name, model, mark_column)
+        replace_table(spark, name, model)
         run_hooks(spark, post, name)
         return LoadReport(name, mode, None, None)
 
     target = spark.table(name)
-    mark = stored_mark(spark, name, target, mark_column) if mark_column else None
+    mark = current_mark(target, mark_column) if mark_column else None
     batch = past_mark(model, mark_column, mark) if mark_column else model
     mode = "append" if keys is None or strategy == "append" else strategy
-    staged = stage_batch(spark, name, batch, mark_column)
+    staged = stage_batch(spark, name, batch)
     try:
         if staged.rows:
             aligned = align_to_target(staged.frame, target.schema)
-            new_mark = later_mark(mark, staged.mark)
-            props = _mark_properties(target.schema, mark_column, new_mark)
             if mode == "append":
-                # Forget the recorded mark until the rows are in: a run that dies
-                # in between then recomputes it instead of trusting a stale one.
-                if props:
-                    unset_table_property(spark, name, mark_property(mark_column))
                 aligned.write.insertInto(name)
-                if props:
-                    set_table_properties(spark, name, props)
             elif mode == "merge":
                 check_merge_batch(target, aligned, keys)
-                replace_table(spark, name, merge_rows(target, aligned, keys), properties=props)
+                replace_table(spark, name, merge_rows(target, aligned, keys))
             else:
-                replace_table(spark, name, delete_insert_rows(target, aligned, keys), properties=props)
+                replace_table(spark, name, delete_insert_rows(target, aligned, keys))
     finally:
         drop_staged(spark, name)
     run_hooks(spark, post, name)
     return LoadReport(name, mode, mark, staged.rows)
 
 
-__all__ = ["LoadReport", "StagedBatch", "append_rows", "drop_staged", "incremental", "stage_batch", "stored_mark"]
+__all__ = ["LoadReport", "StagedBatch", "append_rows", "drop_staged", "incremental", "stage_batch"]

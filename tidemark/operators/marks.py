@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Any, Optional
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.relations import property_key
-
 
 def typed_literal(value: Any, data_type: T.DataType) -> Column:
     """A literal of exactly ``data_type``, independent of the session time zone."""
@@ -38,46 +35,3 @@ def past_mark(source: DataFrame, column: str, mark: Optional[Any]) -> DataFrame:
 def high_water_mark(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
     """Source rows strictly newer than the target's greatest ``column`` value."""
     return past_mark(source, column, current_mark(target, column))
-
-
-def mark_property(column: str) -> str:
-    """Name of the table property holding a table's high-water mark on ``column``."""
-    return property_key("mark", column.lower())
-
-
-# Types whose values survive a round trip through text exactly.
-_TEXT_MARK_TYPES = (T.TimestampNTZType, T.DateType, T.IntegralType, T.StringType)
-
-
-def can_store_mark(data_type: T.DataType) -> bool:
-    return isinstance(data_type, _TEXT_MARK_TYPES)
-
-
-def mark_to_text(value: Any) -> str:
-    """Text form of a mark; the empty text stands for 'no mark' (no non-NULL value yet)."""
-    if value is None:
-        return ""
-    if hasattr(value, "isoformat"):
-        return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
-    return str(value)
-
-
-def mark_from_text(text: str, data_type: T.DataType) -> Optional[Any]:
-    if text == "":
-        return None
-    if isinstance(data_type, T.TimestampNTZType):
-        return dt.datetime.fromisoformat(text)
-    if isinstance(data_type, T.DateType):
-        return dt.date.fromisoformat(text)
-    if isinstance(data_type, T.IntegralType):
-        return int(text)
-    return text
-
-
-def later_mark(a: Optional[Any], b: Optional[Any]) -> Optional[Any]:
-    """The greater of two marks, where None means no mark."""
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)

@@ -8,6 +8,7 @@ split the key's work across tasks; none collects a group into one task.
 
 from __future__ import annotations
 
+import random
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -231,9 +232,14 @@ def approx_upload_lag_quantiles(
 def sample_events_fraction(
     spark: SparkSession, source_folder: str, fraction: float = 0.01, seed: Optional[int] = 42
 ) -> DataFrame:
-    """Each event kept independently with probability ``fraction``; same seed, same sample."""
+    """Each event kept independently with probability ``fraction``; same seed, same sample.
+
+    A row's draw is a hash of the seed and its place in the stored files, so the sample does
+    not depend on how a run splits the scan. Without a seed every call draws anew.
+    """
     events = EventProject(spark, source_folder, "sample").source("event_log")
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(random.getrandbits(62) if seed is None else seed))
+    return events.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < fraction)
 
 
 BY_DAY_SCHEMA = T.StructType(EVENT_LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
@@ -265,3 +271,60 @@ def events_by_day_folder(spark: SparkSession, source_folder: str) -> DataFrame:
     folder = project.ws.folder("events_by_day")
     write_by_day(project.source("event_log"), folder)
     return read_by_day(spark, folder)
+
+
+CONVERSION_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, event_type, event_time FROM event_log WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+s AS (SELECT user_id, min(event_time) AS t FROM e WHERE event_type = 'search' GROUP BY 1),
+c AS (SELECT s.user_id, min(e.event_time) AS t FROM s JOIN e ON e.user_id = s.user_id AND e.event_time > s.t
+      WHERE event_type = 'add_to_cart' GROUP BY 1),
+p AS (SELECT c.user_id, min(e.event_time) AS t FROM c JOIN e ON e.user_id = c.user_id AND e.event_time > c.t
+      WHERE event_type = 'purchase' GROUP BY 1)
+SELECT CAST(s.t AS DATE) AS search_date, count(*) AS searched, count(c.t) AS added, count(p.t) AS purchased
+FROM s LEFT JOIN c USING (user_id) LEFT JOIN p USING (user_id) GROUP BY 1
+"""
+
+
+def conversion_funnel(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Users per day of their first search, and how many went on to a cart and then a purchase.
+
+    Each step is the earliest event strictly after the step before it. Every step is a
+    minimum per user, combined before the shuffle, so a user with very many events is no
+    burden on one task.
+    """
+    events = EventProject(spark, source_folder, "funnel").source("event_log")
+    events = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+
+    def earliest(kind: str, after: Optional[DataFrame] = None) -> DataFrame:
+        found = events.where(F.col("event_type") == kind).select("user_id", "event_time")
+        if after is not None:
+            found = found.join(after.toDF("user_id", "reached"), "user_id").where("event_time > reached")
+        return found.groupBy("user_id").agg(F.min("event_time").alias(kind))
+
+    searched = earliest("search")
+    added = earliest("add_to_cart", searched)
+    purchased = earliest("purchase", added)
+    return (
+        searched.join(added, "user_id", "left")
+        .join(purchased, "user_id", "left")
+        .groupBy(F.to_date("search").alias("search_date"))
+        .agg(F.count("*").alias("searched"), F.count("add_to_cart").alias("added"), F.count("purchase").alias("purchased"))
+    )
+
+
+def event_property_inventory(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Which JSON properties each event type carries, with their value types and row counts."""
+    events = EventProject(spark, source_folder, "properties").source("event_log")
+    parsed = events.select("event_type", parse_object("event_properties").alias("v"))
+    members = parsed.where(F.schema_of_variant("v").startswith("OBJECT")).select("event_type", F.to_json("v").alias("text"))
+    members = members.select("event_type", F.explode(F.from_json("text", "map<string,variant>")).alias("property", "value"))
+    kind = F.schema_of_variant("value")
+    named = (
+        F.when(F.col("value").isNull() | (kind == "VOID"), "null")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+    return members.groupBy("event_type", "property", named.alias("value_type")).agg(F.count("*").alias("events"))

@@ -12,10 +12,10 @@ from tidemark.functions.scalars import load_time_literal
 from tidemark.operators.checks import check_not_null as null_rows
 from tidemark.operators.checks import check_unique as repeated_values
 from tidemark.operators.checks import run_column_tests
-from tidemark.operators.incremental import drop_staged, incremental, stored_mark
+from tidemark.operators.incremental import drop_staged, incremental
 from tidemark.operators.incremental import stage_batch as stage
 from tidemark.operators.marks import current_mark, high_water_mark as newer_rows
-from tidemark.operators.marks import later_mark, mark_property, mark_to_text, past_mark, typed_literal
+from tidemark.operators.marks import past_mark, typed_literal
 from tidemark.operators.relations import replace_table
 from tidemark.operators.strategies import check_merge_batch, merge_rows
 from tidemark.operators.strategies import align_to_target as align
@@ -227,16 +227,15 @@ def stage_batch(spark: SparkSession, source_folder: str) -> DataFrame:
     target = project.relation("events_incremental")
     load_events(project, project.source("event_log"), FIRST_LOAD_AT)
     current = spark.table(target)
-    mark = stored_mark(spark, target, current, "event_time")
+    mark = current_mark(current, "event_time")
     batch = past_mark(_five(project, "event_increment"), "event_time", mark).withColumn(
         "loaded_at", load_time_literal()
     )
-    staged = stage(spark, target, batch, "event_time")
+    staged = stage(spark, target, batch)
     try:
         aligned = align(staged.frame, current.schema)
         check_merge_batch(current, aligned, ["event_id"])
-        keep_mark = {mark_property("event_time"): mark_to_text(later_mark(mark, staged.mark))}
-        replace_table(spark, target, merge_rows(current, aligned, ["event_id"]), properties=keep_mark)
+        replace_table(spark, target, merge_rows(current, aligned, ["event_id"]))
         staged.frame.write.format("parquet").saveAsTable(project.relation("load_log"))
     finally:
         drop_staged(spark, target)

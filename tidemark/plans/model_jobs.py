@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -219,7 +221,7 @@ def materialize_view(spark: SparkSession, source_folder: str) -> DataFrame:
     """A view of identified users' events, replacing a table of the same name."""
     project = EventProject(spark, source_folder, "view")
     name = project.relation("identified_events")
-    src = quote_name(project.source_table("event_log"))
+    src = project.source_files("event_log")
     return store_view(
         spark, name,
         f"SELECT event_id, event_type, user_id, event_time, event_properties FROM {src} "
@@ -237,6 +239,27 @@ def sql_query(spark: SparkSession, source_folder: str, platform: str = "iOS") ->
     )
 
 
+SQL_QUERY_ROW_CAP_SQL = """
+SELECT event_id, event_type, user_id, event_time, server_upload_time FROM event_log
+ORDER BY server_upload_time DESC, event_id NULLS FIRST, event_type NULLS FIRST, user_id NULLS FIRST, event_time NULLS FIRST
+LIMIT 500
+"""
+
+
+def sql_query_row_cap(spark: SparkSession, source_folder: str, most: Optional[int] = 500) -> DataFrame:
+    """The latest uploads: an ordered statement of which only the first ``most`` rows are returned.
+
+    Spark keeps ``most`` rows per task and merges those. Without a cap every row is returned.
+    """
+    project = EventProject(spark, source_folder, "sql_cap")
+    rows = spark.sql(
+        "SELECT event_id, event_type, user_id, event_time, server_upload_time FROM IDENTIFIER(:source) "
+        "ORDER BY server_upload_time DESC, event_id, event_type, user_id, event_time",
+        args={"source": project.source_table("event_log")},
+    )
+    return rows if most is None else rows.limit(most)
+
+
 def truncate_table(spark: SparkSession, source_folder: str) -> DataFrame:
     """The event summary table emptied, schema kept."""
     project = EventProject(spark, source_folder, "truncate")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import with_load_timestamp
 from tidemark.operators.incremental import LoadReport, incremental
 from tidemark.operators.relations import materialize_table, materialize_view, quote_name
-from tidemark.sources import EVENT_COLUMNS, event_project_sources, read_source, register_source_table
+from tidemark.sources import EVENT_COLUMNS, event_project_sources, read_source, register_source_table, source_files
 from tidemark.workspace import Workspace, new_workspace
 
 # Load times of the two deliveries of the event feed.
@@ -55,6 +55,10 @@ class EventProject:
         """The source as a catalog table, for SQL views; registered on first use."""
         return register_source_table(self.spark, self.sources, name, self.ws.table(f"src_{name}"))
 
+    def source_files(self, name: str) -> str:
+        """The source's files as SQL text, for views that must follow them."""
+        return source_files(self.spark, self.sources, name)
+
     def relation(self, model: str) -> str:
         """Qualified name of a model's relation in the project schema."""
         return self.ws.table(model.lower())
@@ -69,11 +73,11 @@ def event_columns(df: DataFrame) -> DataFrame:
     return df.select(*EVENT_COLUMNS)
 
 
-def staging_sql(source_table: str, rows: int = STAGING_ROWS) -> str:
+def staging_sql(source: str, rows: int = STAGING_ROWS) -> str:
     """A repeatable sample of the event feed: the first rows in a total order."""
     return (
         "SELECT event_id, event_type, user_id, event_time, event_properties "
-        f"FROM {quote_name(source_table)} "
+        f"FROM {source} "
         "ORDER BY event_id ASC NULLS LAST, event_time ASC NULLS LAST, event_type ASC NULLS LAST, "
         "user_id ASC NULLS LAST, event_properties ASC NULLS LAST "
         f"LIMIT {int(rows)}"
@@ -111,7 +115,7 @@ def events_model(project: EventProject, source: DataFrame, loaded_at: dt.datetim
 
 def build_staging_view(project: EventProject) -> DataFrame:
     return materialize_view(
-        project.spark, project.relation("staging_event_view"), staging_sql(project.source_table("event_log"))
+        project.spark, project.relation("staging_event_view"), staging_sql(project.source_files("event_log"))
     )
 
 

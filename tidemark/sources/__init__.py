@@ -7,6 +7,7 @@ from tidemark.sources.registry import (
     check_schema,
     read_source,
     register_source_table,
+    source_files,
 )
 from tidemark.sources.schemas import (
     COLUMNS_META_SCHEMA,
@@ -30,4 +31,5 @@ __all__ = [
     "event_project_sources",
     "read_source",
     "register_source_table",
+    "source_files",
 ]

@@ -71,6 +71,17 @@ def read_source(spark: SparkSession, registry: SourceRegistry, name: str) -> Dat
     return df.select([f.name for f in src.schema.fields])
 
 
+def source_files(spark: SparkSession, registry: SourceRegistry, name: str) -> str:
+    """A source as SQL text that reads its files anew each time, for the queries of views.
+
+    A catalog table would remember the files it listed first. The schema is checked as for
+    :func:`read_source`.
+    """
+    src = registry.get(name)
+    check_schema(spark.read.parquet(src.location).schema, src.schema, f"source {src.name}")
+    return "parquet.`" + src.location.replace("`", "``") + "`"
+
+
 def register_source_table(
     spark: SparkSession, registry: SourceRegistry, name: str, qualified: str
 ) -> str:

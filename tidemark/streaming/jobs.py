@@ -7,10 +7,9 @@ at any point and restarted from its checkpoint ends as an uninterrupted run.
 
 from __future__ import annotations
 
-import uuid
 from typing import Optional
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,11 +23,8 @@ from tidemark.plans.event_metrics import USER_SESSIONS_SQL
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
 from tidemark.streaming.writers import (
-    ROWS_KEY,
-    DeltaVersionWriter,
     SwapWriter,
     append_with_batch_id,
-    resolved_versions,
     without_replays,
 )
 
@@ -65,15 +61,17 @@ UPSERT_COLUMNS = ["event_id", "event_type", "user_id", "event_time", "event_prop
 VERSION_ORDER = ["server_upload_time", "event_properties"]
 
 
-def read_files(spark: SparkSession, folder: str, schema: T.StructType, *, pattern: Optional[str] = None,
+def read_files(spark: SparkSession, folder: str, schema: T.StructType, *, source: Optional[str] = None,
                files_per_batch: Optional[int] = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, read with a declared schema."""
+    """Parquet files landing in ``folder`` as a stream, read with a declared schema.
+
+    ``source`` names one entry of the folder to read: a file, or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(folder)
+    # The braces make the path a pattern, which may name a file as well as a folder.
+    return reader.parquet(f"{folder}/{{{source}}}" if source else folder)
 
 
 def run_to_end(stream: DataFrame, writer, checkpoint: str, *, output_mode: str = "append",
@@ -116,33 +114,23 @@ def start_upsert_target(project: EventProject, name: str) -> str:
     """The upsert target at the start: the feed with resends collapsed to their latest version."""
     table = project.relation(name)
     start = latest_per_key(project.source("event_log"), "event_id", VERSION_ORDER).select(*UPSERT_COLUMNS)
-    counted = Observation(f"start_{uuid.uuid4().hex[:12]}")
-    replace_table(project.spark, table, start.observe(counted, F.count(F.lit(1)).alias("n")),
-                  properties=lambda: {ROWS_KEY: str(counted.get["n"])})
+    replace_table(project.spark, table, start)
     return table
 
 
-def delta_name(table: str) -> str:
-    """The table holding versions settled since the base table was last compacted."""
-    return table + "__delta"
-
-
 def upsert_stream(project: EventProject, table: str, folder: str, checkpoint: str, *,
-                  pattern: Optional[str] = None, files_per_batch: Optional[int] = None) -> DataFrame:
+                  source: Optional[str] = None, files_per_batch: Optional[int] = None) -> DataFrame:
     """Keep ``table`` current from event files landing in ``folder``, one version per event id.
 
-    Micro-batches rewrite only the delta table next to ``table`` (see
-    :class:`DeltaVersionWriter`); :func:`compact_versions` folds it in when
-    convenient. Returns the current rows.
+    The table holds every applied micro-batch at any time. Returns its rows.
     """
     spark = project.spark
-    stream = read_files(spark, folder, EVENT_LOG_SCHEMA, pattern=pattern,
+    stream = read_files(spark, folder, EVENT_LOG_SCHEMA, source=source,
                         files_per_batch=files_per_batch).select(*UPSERT_COLUMNS)
-    delta = delta_name(table)
-    writer = DeltaVersionWriter(table, delta, "event_id",
-                                lambda rows: latest_per_key(rows, "event_id", VERSION_ORDER), "upsert")
-    run_to_end(stream, writer, checkpoint, tables=(table, delta))
-    return resolved_versions(spark, table, delta, "event_id")
+    writer = SwapWriter(table, lambda current, batch: upsert_versions(current, batch, "event_id", VERSION_ORDER),
+                        "upsert")
+    run_to_end(stream, writer, checkpoint, tables=(table,))
+    return spark.table(table)
 
 
 def stream_events_upsert(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -150,23 +138,20 @@ def stream_events_upsert(spark: SparkSession, source_folder: str) -> DataFrame:
     project = EventProject(spark, source_folder, "stream_upsert")
     table = start_upsert_target(project, "events_current")
     return upsert_stream(project, table, source_folder, project.ws.checkpoint("upsert"),
-                         pattern="event_increment.parquet")
+                         source="event_increment.parquet")
 
 
 def stream_dedupe_event_id(spark: SparkSession, source_folder: str) -> DataFrame:
-    """The later delivery streamed with resends dropped: first arrival per event id.
-
-    Kept with the same merge-on-read writer as the upsert, choosing the
-    earliest version instead of the latest.
-    """
+    """The later delivery streamed with resends dropped: first arrival per event id."""
     project = EventProject(spark, source_folder, "stream_dedupe")
     table = project.relation("first_arrivals")
-    delta = delta_name(table)
-    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
-    writer = DeltaVersionWriter(table, delta, "event_id",
-                                lambda rows: earliest_per_key(rows, "event_id", VERSION_ORDER), "dedupe")
-    run_to_end(stream, writer, project.ws.checkpoint("dedupe"), tables=(table, delta))
-    return resolved_versions(spark, table, delta, "event_id")
+    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, source="event_increment.parquet")
+
+    def apply(current: Optional[DataFrame], batch: DataFrame) -> DataFrame:
+        return upsert_versions(current, batch, "event_id", VERSION_ORDER, keep="earliest")
+
+    run_to_end(stream, SwapWriter(table, apply, "dedupe"), project.ws.checkpoint("dedupe"), tables=(table,))
+    return spark.table(table)
 
 
 HOURLY_KEYS = ["window_start", "event_type"]
@@ -193,7 +178,7 @@ def stream_hourly_counts(spark: SparkSession, source_folder: str) -> DataFrame:
     """
     project = EventProject(spark, source_folder, "stream_hourly")
     table = project.relation("hourly_counts")
-    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
+    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, source="event_increment.parquet")
 
     def apply(cur, batch):
         return batch if cur is None else delete_insert_rows(cur, batch, HOURLY_KEYS)
@@ -230,7 +215,7 @@ def stream_hourly_counts_watermarked(spark: SparkSession, source_folder: str,
     """
     project = EventProject(spark, source_folder, "stream_hourly_wm")
     table = project.relation("hourly_counts_final")
-    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
+    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, source="event_increment.parquet")
     run_to_end(finalized_hourly_counts(stream, lateness), lambda b, i: append_with_batch_id(table, b, i),
                project.ws.checkpoint("hourly_wm"), tables=(table,))
     project.spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} (window_start TIMESTAMP_NTZ, "
@@ -247,7 +232,7 @@ def stream_user_sessions(spark: SparkSession, source_folder: str) -> DataFrame:
     """
     project = EventProject(spark, source_folder, "stream_sessions")
     table = project.relation("session_events")
-    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, pattern="event_increment.parquet")
+    stream = read_files(spark, source_folder, EVENT_LOG_SCHEMA, source="event_increment.parquet")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = (
@@ -265,7 +250,7 @@ def stream_user_sessions(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 def ingest_export_stream(project: EventProject, folder: str, good_table: str, quarantine_table: str,
-                         checkpoint: str, *, pattern: Optional[str] = None,
+                         checkpoint: str, *, source: Optional[str] = None,
                          files_per_batch: Optional[int] = None) -> None:
     """Validate export files as they land; append new good lines and quarantine new bad ones.
 
@@ -275,7 +260,7 @@ def ingest_export_stream(project: EventProject, folder: str, good_table: str, qu
     spark = project.spark
     for table, cols in ((good_table, GOOD_DDL), (quarantine_table, QUARANTINE_DDL)):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING parquet")
-    stream = read_files(spark, folder, EXPORT_TEXT_SCHEMA, pattern=pattern, files_per_batch=files_per_batch)
+    stream = read_files(spark, folder, EXPORT_TEXT_SCHEMA, source=source, files_per_batch=files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -314,5 +299,5 @@ def export_folder_stream_ingest(spark: SparkSession, source_folder: str) -> Data
     project = EventProject(spark, source_folder, "stream_export")
     good, bad = project.relation("export_events"), project.relation("export_quarantine")
     ingest_export_stream(project, source_folder, good, bad, project.ws.checkpoint("export"),
-                         pattern="event_export_text.parquet")
+                         source="event_export_text.parquet")
     return spark.table(good)

@@ -10,33 +10,26 @@ makes that replay harmless:
   A batch whose id is not newer than the recorded one is skipped.
 * :func:`append_with_batch_id` appends rows tagged with their batch id; readers
   drop exact repeats, which only a replay can produce.
-* :class:`DeltaVersionWriter` keeps one version per key over a large base
-  table by rewriting only a small delta table per micro-batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from typing import Callable, Optional
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.relations import (
     property_key,
     quote_name,
+    recover,
     relation_kind,
     replace_table,
-    set_table_properties,
     table_property,
     write_new_table,
 )
 
 
-# Table property holding a base table's row count, recorded when it is written.
-ROWS_KEY = "tidemark.rows"
-
-
 class SwapWriter:
     """Apply each micro-batch by rebuilding a table, exactly once per batch id.
 
@@ -57,11 +50,22 @@ class SwapWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A run stopped while tables changed places may have left the good one set aside.
+        recover(spark, self.table)
         if batch_id <= self.applied_through(spark):
             return
-        current = spark.table(self.table) if relation_kind(spark, self.table) else None
-        rows = self.apply(current, batch)
-        replace_table(spark, self.table, rows, properties={self.key: str(batch_id)})
+        if not relation_kind(spark, self.table):
+            replace_table(spark, self.table, self.apply(None, batch), properties={self.key: str(batch_id)})
+            return
+        rows = self.apply(spark.table(self.table), batch)
+        progress = {**stream_progress(spark, self.table), self.key: str(batch_id)}
+        replace_table(spark, self.table, rows, properties=progress)
+
+
+def stream_progress(spark: SparkSession, table: str) -> dict[str, str]:
+    """The last applied batch of every stream that writes ``table``, as table properties."""
+    listed = spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()
+    return {row["key"]: row["value"] for row in listed if row["key"].startswith("tidemark.stream.")}
 
 
 def append_with_batch_id(table: str, batch: DataFrame, batch_id: int) -> None:
@@ -71,6 +75,7 @@ def append_with_batch_id(table: str, batch: DataFrame, batch_id: int) -> None:
     :func:`without_replays` removes only copies written by a replay.
     """
     spark = batch.sparkSession
+    recover(spark, table)
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if relation_kind(spark, table) is None:
         write_new_table(tagged, table)
@@ -81,95 +86,3 @@ def append_with_batch_id(table: str, batch: DataFrame, batch_id: int) -> None:
 def without_replays(appended: DataFrame) -> DataFrame:
     """Rows of an :func:`append_with_batch_id` table with replayed copies removed."""
     return appended.distinct()
-
-
-class DeltaVersionWriter:
-    """Keep one version per key over a large base table by rewriting only a small delta table.
-
-    ``base`` holds rows as of the last compaction and never changes between
-    compactions. ``delta`` holds, for every key a micro-batch touched since,
-    the version settled against the base, the earlier delta and the batch,
-    plus rows with a NULL key. Readers see :func:`resolved_versions`: base
-    rows whose key is not in the delta, and the delta. A micro-batch reads
-    the base only for the keys it touches and rewrites only the delta,
-    together with the batch id, so a replayed batch is skipped.
-
-    Once the delta holds more than ``compact_fraction`` of the base's rows
-    (and at least ``compact_min_rows``), it is folded into the base, so each
-    row is rewritten a bounded number of times on average, as in a
-    log-structured store.
-    """
-
-    def __init__(self, base: str, delta: str, key: str, pick: Callable[[DataFrame], DataFrame],
-                 stream_name: str, *, compact_fraction: float = 0.1, compact_min_rows: int = 1_000_000):
-        self.base, self.delta, self.key, self.pick = base, delta, key, pick
-        self.progress = property_key("stream", stream_name)
-        self.compact_fraction = compact_fraction
-        self.compact_min_rows = compact_min_rows
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        value = table_property(spark, self.delta, self.progress)
-        if value is not None and batch_id <= int(value):
-            return
-        key = self.key
-        if not relation_kind(spark, self.base):
-            write_new_table(spark.createDataFrame([], batch.schema), self.base, properties={ROWS_KEY: "0"})
-        base = spark.table(self.base)
-        batch = batch.select(base.columns)
-        touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
-        if relation_kind(spark, self.delta):
-            delta = spark.table(self.delta)
-        else:
-            delta = spark.createDataFrame([], base.schema)
-        contested = (
-            base.join(touched, key, "left_semi")
-            .unionByName(delta.join(touched, key, "left_semi"))
-            .unionByName(batch.where(F.col(key).isNotNull()))
-        )
-        rows = (
-            delta.join(touched, key, "left_anti")
-            .unionByName(self.pick(contested))
-            .unionByName(batch.where(F.col(key).isNull()))
-        )
-        seen = Observation(f"delta_{uuid.uuid4().hex[:12]}")
-        replace_table(spark, self.delta, rows.observe(seen, F.count(F.lit(1)).alias("n")),
-                      properties={self.progress: str(batch_id)})
-        delta_rows = int(seen.get["n"])
-        recorded = table_property(spark, self.base, ROWS_KEY)
-        if recorded is None:
-            # A base written elsewhere is counted once; it does not change until compaction.
-            recorded = str(spark.table(self.base).count())
-            set_table_properties(spark, self.base, {ROWS_KEY: recorded})
-        base_rows = int(recorded)
-        if delta_rows >= max(self.compact_min_rows, self.compact_fraction * base_rows):
-            compact_versions(spark, self.base, self.delta, key)
-
-
-def resolved_versions(spark, base: str, delta: str, key: str) -> DataFrame:
-    """The current rows of a base and delta pair written by :class:`DeltaVersionWriter`."""
-    base_rows = spark.table(base)
-    if not relation_kind(spark, delta):
-        return base_rows
-    delta_rows = spark.table(delta)
-    delta_keys = delta_rows.where(F.col(key).isNotNull()).select(key).distinct()
-    return base_rows.join(delta_keys, key, "left_anti").unionByName(delta_rows.select(base_rows.columns))
-
-
-def compact_versions(spark, base: str, delta: str, key: str) -> DataFrame:
-    """Fold the delta into the base: the base is rewritten first, then the delta is emptied.
-
-    A stop between the two swaps leaves a delta whose rows equal the new
-    base's rows for the same keys, so readers see the same result. The new
-    base records its row count, observed while it is written.
-    """
-    if not relation_kind(spark, delta):
-        return spark.table(base)
-    progress = {k: v for k, v in spark.sql(f"SHOW TBLPROPERTIES {quote_name(delta)}").collect()
-                if k.startswith("tidemark.stream.")}
-    schema = spark.table(delta).schema
-    counted = Observation(f"compact_{uuid.uuid4().hex[:12]}")
-    merged = resolved_versions(spark, base, delta, key).observe(counted, F.count(F.lit(1)).alias("n"))
-    replace_table(spark, base, merged, properties=lambda: {ROWS_KEY: str(counted.get["n"])})
-    replace_table(spark, delta, spark.createDataFrame([], schema), properties=progress)
-    return spark.table(base)
