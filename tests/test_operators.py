@@ -34,11 +34,8 @@ def brute_sessions(rows, gap):
     return out
 
 
-@pytest.mark.parametrize("chunk_seconds,rows_per_piece,max_broadcast", [
-    (60, 10**6, 10**5), (600, 10**6, 10**5), (3600, 10**6, 10**5), (86400, 10**6, 10**5),
-    (3600, 7, 10**5), (86400, 3, 10**5), (3600, 7, 0),
-])
-def test_sessionize_matches_brute_force(spark, chunk_seconds, rows_per_piece, max_broadcast):
+@pytest.mark.parametrize("gap_seconds", [0, 1, 60, 1799, 1800, 86400])
+def test_sessionize_matches_brute_force(spark, gap_seconds):
     rng = random.Random(7)
     base = dt.datetime(2024, 1, 1)
     rows = []
@@ -50,9 +47,8 @@ def test_sessionize_matches_brute_force(spark, chunk_seconds, rows_per_piece, ma
     rows += [(4, base), (4, base + dt.timedelta(minutes=30)), (4, base + dt.timedelta(minutes=60, microseconds=1))]
     rows += rows[:20]
     df = spark.createDataFrame(rows, "user_id bigint, t timestamp_ntz")
-    got = {tuple(r) for r in sessionize(df, "user_id", "t", 1800, chunk_seconds,
-                                         rows_per_piece=rows_per_piece, max_broadcast_pieces=max_broadcast).collect()}
-    assert got == brute_sessions(rows, 1800)
+    got = {tuple(r) for r in sessionize(df, "user_id", "t", gap_seconds).collect()}
+    assert got == brute_sessions(rows, gap_seconds)
 
 
 def test_sessionize_with_weights(spark):
@@ -82,11 +78,10 @@ activity = st.lists(
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=activity, gap=st.sampled_from([1, 30, 59]), chunk=st.sampled_from([60, 600, 3600]),
-       budget=st.sampled_from([1, 2, 1_000_000]))
-def test_sessionize_property(spark, rows, gap, chunk, budget):
+@given(rows=activity, gap=st.sampled_from([0, 1, 7, 30, 59]))
+def test_sessionize_property(spark, rows, gap):
     base = dt.datetime(2024, 3, 10, 1)
     data = [(u, None if m is None else base + dt.timedelta(minutes=m)) for u, m in rows]
     df = spark.createDataFrame(data, "user_id bigint, t timestamp_ntz")
-    got = {tuple(r) for r in sessionize(df, "user_id", "t", gap * 60, chunk, rows_per_piece=budget).collect()}
+    got = {tuple(r) for r in sessionize(df, "user_id", "t", gap * 60).collect()}
     assert got == brute_sessions(data, gap * 60)

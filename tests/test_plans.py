@@ -55,9 +55,10 @@ def test_version_pick_combines_map_side(spark, sf001):
     assert "partial_max" in plan
 
 
-def test_session_rows_are_ordered_per_user_and_chunk(spark, sf001):
+def test_sessions_read_the_feed_once_and_combine_before_the_shuffle(spark, sf001):
     events = EventProject(spark, sf001, "plan").source("event_log")
     plan = plan_text(sessionize(events, "user_id", "event_time"))
-    # Rows are shuffled by user and time piece, never by user alone.
-    assert re.search(r"hashpartitioning\(k#\d+L, piece#\d+L", plan)
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1
+    # Rows are combined per user and slot of time first; only then does a window run over a user's slots.
+    assert re.search(r"hashpartitioning\(k#\d+L, [^,]*slot[^,]*#\d+L|hashpartitioning\(k#\d+L, _groupingexpression#\d+L", plan)
     assert "windowspecdefinition(k#" in plan

@@ -2,30 +2,19 @@
 
 The textbook plan is a window over each user ordered by time. Its exchange
 sends all of one user's rows to one task, so an account holding a third of
-all events would be sorted by a single task. Here each user's timeline is cut
-into fixed time chunks instead:
+all events would be sorted by a single task. Here time is first cut into
+slots as wide as the gap:
 
-1. Rows are ordered within (user, chunk) only, so a busy user is spread over
-   as many tasks as it has chunks. The gap to the previous row in the same
-   chunk marks session starts.
-2. A small per-(user, chunk) summary (first and last time, starts found)
-   decides whether each chunk's first row starts a session, from the last
-   time of the user's previous non-empty chunk, and how many sessions come
-   before the chunk. This window runs over chunks, not rows.
-3. Joining the summary back numbers every row's session; a grouped
-   aggregation with map-side partial aggregation then yields one row per
-   session.
+1. Rows of one (user, slot) are never more than the gap apart, so they belong
+   to one session whatever lies between them. A grouped aggregation, combined
+   map-side, makes them one row with first time, last time and count.
+2. A window per user runs over these rows. A session starts wherever the time
+   since the last row of the slot before is more than the gap. However busy a
+   user is, there is at most one row per slot: 48 a day for half an hour.
+3. A second aggregation adds up the slots of each session. The rows already
+   lie together by user, so it needs no shuffle.
 
-Before step 1, repeated (user, instant) rows collapse into one weighted row
-with a map-side combined aggregation, so copies of one event cannot pile up
-in one sort; then rows are counted per (user, chunk). A chunk holding more
-than ``rows_per_piece`` rows (a burst of one account) is cut into equal time
-slices, so no single sort exceeds that budget on evenly spread bursts. There can be at most rows / ``rows_per_piece`` such
-chunks, so their list is broadcast when it is at most ``max_broadcast_pieces``
-long, and joined with a shuffle otherwise.
-
-The result is exact for any chunk width and any split; they only trade the
-size of each sort against the size of the summary.
+The feed is read once, and the result is exact.
 """
 
 from __future__ import annotations
@@ -37,44 +26,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import wall_clock_micros
 
-DEFAULT_CHUNK_SECONDS = 3600
-DEFAULT_ROWS_PER_PIECE = 1_000_000
-DEFAULT_MAX_BROADCAST_PIECES = 200_000
-# Slices per chunk are numbered below this bound, so (chunk, slice) packs into one ordered long.
-_SLICES = 1 << 20
-
-
-def _pieces(rows: DataFrame, chunk_us: int, rows_per_piece: int, max_broadcast: int) -> DataFrame:
-    """Add ``piece``: the chunk, or a time slice of it when the chunk is dense, ordered in time."""
-    dense = (
-        rows.groupBy("k", "chunk")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > F.lit(rows_per_piece))
-        .select("k", "chunk", F.least(F.ceil(F.col("n") / F.lit(rows_per_piece)), F.lit(_SLICES)).alias("slices"))
-    )
-    n_dense = dense.count()
-    packed = F.col("chunk") * F.lit(_SLICES)
-    if n_dense == 0:
-        return rows.withColumn("piece", packed)
-    side = F.broadcast(dense) if n_dense <= max_broadcast else dense
-    offset = F.col("us") - F.col("chunk") * F.lit(chunk_us)
-    slice_no = F.floor(offset * F.col("slices") / F.lit(chunk_us))
-    return (
-        rows.join(side, ["k", "chunk"], "left")
-        .withColumn("piece", packed + F.coalesce(slice_no, F.lit(0)))
-        .drop("slices")
-    )
-
 
 def sessionize(
     events: DataFrame,
     key: str,
     time: str,
     gap_seconds: int = 1800,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     weight: Optional[str] = None,
-    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
-    max_broadcast_pieces: int = DEFAULT_MAX_BROADCAST_PIECES,
 ) -> DataFrame:
     """One row per session: key, session_no (from 1 in time order), start, end, events.
 
@@ -84,52 +42,35 @@ def sessionize(
     stands for that many events (as rows pre-counted per key and time).
     """
     gap_us = int(gap_seconds) * 1_000_000
-    chunk_us = int(chunk_seconds) * 1_000_000
-    micros = wall_clock_micros(F.col("t"))
-    rows = (
+    # Without a gap only rows of the same microsecond share a session.
+    slot_us = F.lit(max(gap_us, 1)).cast("bigint")
+    slots = (
         events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .select(
             F.col(key).alias("k"),
             F.col(time).alias("t"),
             (F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")).alias("w"),
         )
-        # Copies of one instant are one row with a weight, combined map-side before any shuffle.
-        .groupBy("k", "t")
-        .agg(F.sum("w").alias("w"))
-        .withColumn("us", micros)
-        .withColumn("chunk", F.floor(F.col("us") / F.lit(chunk_us)))
-    )
-    rows = _pieces(rows, chunk_us, int(rows_per_piece), int(max_broadcast_pieces)).drop("chunk")
-    in_piece = Window.partitionBy("k", "piece").orderBy("us")
-    prev = F.lag("us").over(in_piece)
-    # Starts after a gap inside the piece; the piece's first row is settled in step 2.
-    inner_start = F.when(prev.isNotNull() & (F.col("us") - prev > F.lit(gap_us)), 1).otherwise(0)
-    marked = rows.withColumn("inner_start", inner_start).withColumn(
-        "inner_no", F.sum("inner_start").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    pieces = marked.groupBy("k", "piece").agg(
-        F.min("us").alias("first_us"),
-        F.max("us").alias("last_us"),
-        F.sum("inner_start").alias("inner_starts"),
-    )
-    by_piece = Window.partitionBy("k").orderBy("piece")
-    prev_last = F.lag("last_us").over(by_piece)
-    pieces = pieces.withColumn(
-        "opens",
-        F.when(prev_last.isNull() | (F.col("first_us") - prev_last > F.lit(gap_us)), 1).otherwise(0),
-    ).withColumn("starts", F.col("opens") + F.col("inner_starts"))
-    pieces = pieces.withColumn(
-        "before",
-        F.coalesce(F.sum("starts").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("k", "piece", "opens", "before")
-    numbered = marked.join(pieces, ["k", "piece"]).withColumn(
-        "session_no", (F.col("before") + F.col("opens") + F.col("inner_no")).cast("bigint")
+        .withColumn("us", wall_clock_micros(F.col("t")))
+        .groupBy("k", (F.col("us") - F.pmod("us", slot_us)).alias("slot"))
+        .agg(
+            F.min("t").alias("first"),
+            F.max("t").alias("last"),
+            F.min("us").alias("first_us"),
+            F.max("us").alias("last_us"),
+            F.sum("w").alias("w"),
+        )
     )
+    by_time = Window.partitionBy("k").orderBy("slot")
+    idle = F.col("first_us") - F.lag("last_us").over(by_time)
+    starts = slots.withColumn("starts", F.when(idle <= F.lit(gap_us), 0).otherwise(1))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        numbered.groupBy("k", "session_no")
+        starts.withColumn("session_no", F.sum("starts").over(so_far).cast("bigint"))
+        .groupBy("k", "session_no")
         .agg(
-            F.min("t").alias("session_start"),
-            F.max("t").alias("session_end"),
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
             F.sum("w").alias("events"),
         )
         .withColumnRenamed("k", key)
