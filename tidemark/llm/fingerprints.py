@@ -10,7 +10,7 @@ many tables by hash, each of which has few to recover, and so on until all succe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,3 +157,67 @@ def count_differences(pairs: DataFrame, digests: DataFrame) -> DataFrame:
 def likeness(sizes: Column, differing: Column) -> Column:
     """Jaccard likeness of two sets from the sum of their sizes and how many elements differ."""
     return (sizes - differing) / (sizes + differing)
+
+
+def compare_versions(versions: DataFrame, following: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
+    """Fingerprint two versions of each document; compare the first with the second and with the next document.
+
+    ``versions`` has (doc_id, text, edited), ``following`` (doc_id, next_id), where ids are unique.
+    Returns doc_id, the ``keep`` columns of ``versions``, fingerprint, edited_fingerprint, near_edited
+    and near_next, both the Jaccard likeness of the texts' paragraphs. A NULL text counts as empty,
+    rows without an id are left out, and empty tables give an empty result.
+    """
+    digested = checkpointed(
+        versions.select(
+            "doc_id",
+            F.struct("doc_id", *keep).alias("kept"),
+            paragraph_digests(F.col("text")).alias("own"),
+            paragraph_digests(F.col("edited")).alias("edited"),
+        )
+    )
+    sides = F.explode(F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("digests")) for side in ("own", "edited"))))
+    rows = digested.select("doc_id", sides.alias("s")).select("doc_id", "s.side", F.explode("s.digests").alias("digest"))
+    cells = sketch_tables(rows, ["doc_id", "side"]).groupBy("doc_id").agg(
+        *(F.max(F.when(F.col("side") == side, F.col("cells"))).alias(side) for side in ("own", "edited"))
+    )
+    about = digested.select("doc_id", "kept", F.size("own").alias("n_own"), F.size("edited").alias("n_edited"))
+    tables = checkpointed(about.join(cells, "doc_id").join(following, "doc_id"))
+    after = tables.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"), F.col("n_own").alias("n_next"))
+    paired = checkpointed(tables.join(after, "next_id"))
+
+    # A pair is named by its document's id and whether it compares with the edited text (0) or the next one (1).
+    compared = (("edited", "n_edited"), ("next", "n_next"))
+    pairs = paired.select(
+        F.explode(
+            F.array(
+                *(
+                    F.struct(
+                        F.struct("doc_id", F.lit(kind).alias("kind")).alias("pair"),
+                        difference(F.col("own"), F.col(other)).alias("cells"),
+                        (F.col("n_own") + F.col(size)).alias("held"),
+                    )
+                    for kind, (other, size) in enumerate(compared)
+                )
+            )
+        ).alias("p")
+    ).select("p.*")
+    before = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"))
+
+    def pair(owner: str, kind: int) -> Column:
+        return F.struct(F.col(owner).alias("doc_id"), F.lit(kind).alias("kind"))
+
+    uses = F.when(F.col("side") == "own", F.array(pair("doc_id", 0), pair("doc_id", 1), pair("before", 1))).otherwise(
+        F.array(pair("doc_id", 0))
+    )
+    digests = rows.join(before, "doc_id").select(F.explode(uses).alias("pair"), "digest")
+    counted = count_differences(pairs, digests).groupBy("pair.doc_id").agg(
+        F.max(F.when(F.col("pair.kind") == 0, F.col("differing"))).alias("d_edited"),
+        F.max(F.when(F.col("pair.kind") == 1, F.col("differing"))).alias("d_next"),
+    )
+    return paired.join(counted, "doc_id").select(
+        "kept.*",
+        fingerprint_text(F.col("own")).alias("fingerprint"),
+        fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("n_own") + F.col("n_edited"), F.col("d_edited")).alias("near_edited"),
+        likeness(F.col("n_own") + F.col("n_next"), F.col("d_next")).alias("near_next"),
+    )
