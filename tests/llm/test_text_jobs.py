@@ -64,6 +64,28 @@ def test_sketches_recover_all_differences(spark):
     assert found == {p: len(a ^ b) for p, (a, b) in enumerate(sets)}
 
 
+def test_versions_and_next_documents_are_compared(spark):
+    pick = np.random.default_rng(4)
+    texts = ["".join(f"line {n}\n" for n in pick.integers(0, 90, size)) for size in (1, 5, 40, 80, 80)] + [None, ""]
+    edited = [(t or "")[: len(t or "") // 14 * 7] + "new\n" for t in texts]
+    edited[1] = texts[1]
+    rows = [(i, t, e, "x") for i, (t, e) in enumerate(zip(texts, edited))]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, own string")
+    following = spark.createDataFrame([(i, (i + 1) % len(texts)) for i in range(len(texts))], "doc_id long, next_id long")
+    found = {r["doc_id"]: r for r in fingerprints.compare_versions(versions, following, keep=["own"]).collect()}
+
+    def alike(a, b):
+        a, b = (set((t or "").splitlines(True)) or {""} for t in (a, b))
+        return len(a & b) / len(a | b)
+
+    assert sorted(found) == list(range(len(texts)))
+    for i, row in found.items():
+        assert row["near_edited"] == pytest.approx(alike(texts[i], edited[i])) and row["own"] == "x"
+        assert row["near_next"] == pytest.approx(alike(texts[i], texts[(i + 1) % len(texts)]))
+    assert found[1]["fingerprint"] == found[1]["edited_fingerprint"] and found[5]["fingerprint"] == found[6]["fingerprint"]
+    assert fingerprints.compare_versions(versions.limit(0), following).count() == 0
+
+
 def brute_groups(texts, like):
     upper = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
@@ -107,7 +129,7 @@ def test_packing_equals_the_tokenizers_ids(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     exact = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = [None, "", " ", "a  b", "a \n b   c ", "it's 12 é\u00a0x", "<|endoftext|> a<|endoftext|>", "\n \n x  ", sentences(1, 900), "\t a", "a \t b", "end  "]
+    texts = [None, "", " ", "a  b", "a \n b   c ", "it's 12 é\u00a0x", "<|endoftext|> a<|endoftext|>", "\n \n x  ", sentences(1, 900), "\t a", "a \t b", "end  ", "one, two. three., ß. 1. x\n. <|endoftext|>. .", "one two, é,"]
     rows = packing.pack(docs(spark, texts), os.path.join(folder, packing.VOCABULARY), length=64).collect()
     ids = [np.array([*exact.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for t in texts]
     for r in rows:

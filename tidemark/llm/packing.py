@@ -13,6 +13,7 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -48,12 +49,19 @@ class WordTokens(dict):
     def __init__(self, encoding: tiktoken.Encoding, kind: str, most: int = 600_000):
         super().__init__()
         self.encoding, self.kind, self.most = encoding, kind, most
+        self.stops = {stop: self.encode(stop) for stop in ".,"}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), self.kind).tobytes()
+        special = "<|" in text
+        ids = self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
+        return array("H" if self.kind == "<u2" else "I", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        if word.endswith((".", ",")) and word[-2:-1].isalpha():
+            # A stop after a letter is tokenized on its own, so the bare word may be known already.
+            ids = self[word[:-1]] + self.stops[word[-1]]
+        else:
+            ids = self.encode(" " + word)
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
