@@ -124,7 +124,7 @@ def fingerprint_text(cells: Column) -> Column:
 
 
 def count_differences(pairs: DataFrame, digests: DataFrame) -> DataFrame:
-    """(pair, differing): how many digests differ within each pair of texts.
+    """(pair, held, differing): how many digests a pair of texts has, and how many of them differ.
 
     ``pairs`` has (pair, cells, held): a pair's id, the difference of its fingerprints, and how
     many digests both texts have. ``digests`` has (pair, digest): both texts' digests, read
@@ -137,17 +137,18 @@ def count_differences(pairs: DataFrame, digests: DataFrame) -> DataFrame:
         return checkpointed(state.select(*keys, F.when(_emptied(F.col("peeled.cells")), found).alias("differing")))
 
     peeled = recover(pairs, ["pair", "held"])
-    counted = peeled.where("differing IS NOT NULL").select("pair", "differing")
+    counted = peeled.select("pair", "held", F.coalesce("differing", F.lit(0)).alias("differing"))
     stuck = peeled.where("differing IS NULL").select("pair", "held")
     rows = digests.join(stuck, "pair").withColumn("tables", F.ceil(F.col("held") / _LOAD) + 1)
     rows = rows.select("pair", F.pmod(F.xxhash64("digest", F.lit(0)), F.col("tables")).alias("part"), "digest")
     attempt = 0
     while True:
         retried = recover(sketch_tables(rows, ["pair", "part"]), ["pair", "part"])
-        counted = counted.unionByName(retried.where("differing IS NOT NULL").select("pair", "differing"))
+        part = retried.where("differing IS NOT NULL").select("pair", F.lit(0).alias("held"), "differing")
+        counted = counted.unionByName(part)
         left = retried.where("differing IS NULL").select("pair", "part")
         if left.isEmpty():
-            return counted.groupBy("pair").agg(F.sum("differing").alias("differing"))
+            return counted.groupBy("pair").agg(F.sum("held").alias("held"), F.sum("differing").alias("differing"))
         # A stuck table held few digests: dealt to 64 tables, they hardly ever get stuck again.
         attempt += 1
         again = F.xxhash64("part", F.pmod(F.xxhash64("digest", F.lit(attempt)), F.lit(64)), F.lit(attempt))
@@ -183,41 +184,31 @@ def compare_versions(versions: DataFrame, following: DataFrame, *, keep: Sequenc
     about = digested.select("doc_id", "kept", F.size("own").alias("n_own"), F.size("edited").alias("n_edited"))
     tables = checkpointed(about.join(cells, "doc_id").join(following, "doc_id"))
     after = tables.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"), F.col("n_own").alias("n_next"))
-    paired = checkpointed(tables.join(after, "next_id"))
 
     # A pair is named by its document's id and whether it compares with the edited text (0) or the next one (1).
-    compared = (("edited", "n_edited"), ("next", "n_next"))
-    pairs = paired.select(
-        F.explode(
-            F.array(
-                *(
-                    F.struct(
-                        F.struct("doc_id", F.lit(kind).alias("kind")).alias("pair"),
-                        difference(F.col("own"), F.col(other)).alias("cells"),
-                        (F.col("n_own") + F.col(size)).alias("held"),
-                    )
-                    for kind, (other, size) in enumerate(compared)
-                )
-            )
-        ).alias("p")
-    ).select("p.*")
-    before = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"))
-
     def pair(owner: str, kind: int) -> Column:
         return F.struct(F.col(owner).alias("doc_id"), F.lit(kind).alias("kind"))
 
+    def compared(both: DataFrame, kind: int, other: str, size: str) -> DataFrame:
+        held = F.col("n_own") + F.col(size)
+        return both.select(pair("doc_id", kind).alias("pair"), difference(F.col("own"), F.col(other)).alias("cells"), held.alias("held"))
+
+    neighbours = tables.select("doc_id", "next_id", "own", "n_own").join(after, "next_id")
+    pairs = compared(tables, 0, "edited", "n_edited").unionByName(compared(neighbours, 1, "next", "n_next"))
+    before = following.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"))
     uses = F.when(F.col("side") == "own", F.array(pair("doc_id", 0), pair("doc_id", 1), pair("before", 1))).otherwise(
         F.array(pair("doc_id", 0))
     )
     digests = rows.join(before, "doc_id").select(F.explode(uses).alias("pair"), "digest")
-    counted = count_differences(pairs, digests).groupBy("pair.doc_id").agg(
-        F.max(F.when(F.col("pair.kind") == 0, F.col("differing"))).alias("d_edited"),
-        F.max(F.when(F.col("pair.kind") == 1, F.col("differing"))).alias("d_next"),
+    near = likeness(F.col("held"), F.col("differing"))
+    scores = count_differences(pairs, digests).groupBy("pair.doc_id").agg(
+        F.max(F.when(F.col("pair.kind") == 0, near)).alias("near_edited"),
+        F.max(F.when(F.col("pair.kind") == 1, near)).alias("near_next"),
     )
-    return paired.join(counted, "doc_id").select(
+    return tables.join(scores, "doc_id").select(
         "kept.*",
         fingerprint_text(F.col("own")).alias("fingerprint"),
         fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("n_own") + F.col("n_edited"), F.col("d_edited")).alias("near_edited"),
-        likeness(F.col("n_own") + F.col("n_next"), F.col("d_next")).alias("near_next"),
+        "near_edited",
+        "near_next",
     )
