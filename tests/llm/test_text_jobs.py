@@ -93,12 +93,12 @@ def brute_groups(texts, like):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(upper))
         sets.append({tuple(words[i : i + like.words]) for i in range(max(len(words) - like.words + 1, 1))} if words else set())
     least = list(range(len(texts)))
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= like.percent * len(a | b)]
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= like.percent * len(a | b):
-                    least[i] = least[j] = min(least[i], least[j])
-    return {i: (len(s), least[i]) for i, s in enumerate(sets)}
+        for i, j in pairs:
+            least[i] = least[j] = min(least[i], least[j])
+    links = collections.Counter(i for i, j in pairs if i != j)
+    return {i: (len(s), least[i], links[i]) for i, s in enumerate(sets)}
 
 
 @pytest.mark.parametrize("few", [3, 100])
@@ -115,7 +115,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, few):
             texts.append(" ".join(copy[: pick.integers(50, 61)]))
     like = ngram_join.Likeness(words=3, percent=80)
     rows = ngram_join.group_alike(docs(spark, texts), like).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_groups(texts, like)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in rows} == brute_groups(texts, like)
+
+
+@pytest.mark.parametrize("block_grams", [20, 2_000_000])
+def test_every_link_is_counted_once(spark, monkeypatch, block_grams):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", block_grams)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join([*words, "x"]), " ".join([*words, "y"]), " ".join([*words, "y"]), "z " * 9]
+    rows = [*enumerate(texts), (1, texts[1]), (4, texts[0])]
+    found = ngram_join.group_alike(spark.createDataFrame(rows, "doc_id long, text string"), ngram_join.Likeness(words=3, percent=80))
+    assert sorted((r["doc_id"], r["n_links"]) for r in found.collect()) == [(0, 5), (1, 5), (1, 5), (2, 5), (3, 5), (4, 0), (4, 5)]
 
 
 def test_components_of_a_long_chain(spark):
