@@ -242,3 +242,13 @@ def test_leaks_with_edits(spark):
     found = decontamination.find_leaks(docs(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(2, 1, 0), (3, 1, 3)]
     assert texts[2][found[0]["start"] : found[0]["stop"]] == item
+
+
+def test_short_benchmark_items_are_found(spark):
+    items = ["abcdefghijklmno"[:size] for size in (15, 14, 13)] + ["Z9", "4 + 3 =", "12345678", "", "é"]
+    texts = [f"xx {item[:6]}?{item[7:]} xx" for item in items[:3]] + ["a z9 z9", "is 4 +\n3 = 7", "0123456789", "z", "9", "4 + 3"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, texts), benchmark).collect()
+    exact = {(3, 3, 2, 4, 0), (4, 4, 3, 10, 0), (5, 5, 1, 9, 0)}
+    assert {tuple(r) for r in found if r["item_id"] > 2} == exact
+    assert {(r["doc_id"], r["edits"]) for r in found if r["item_id"] == r["doc_id"] < 3} == {(0, 1), (1, 1), (2, 1)}

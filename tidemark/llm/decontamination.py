@@ -3,7 +3,8 @@
 An item of m characters with at most e edits still shares m - q + 1 - e * q of its q-grams with
 the text, and their places lie within e of one diagonal. So shared q-grams are counted in
 diagonal bands that overlap by half, only bands with enough of them are kept, and each kept
-region is verified by an edit-distance alignment within the band.
+region is verified by an edit-distance alignment within the band. Short items have a smaller q,
+so that at least one q-gram outlives the edits; an item that is one q-gram is found as it is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import code_points, lower_table, text_groups
 from tidemark.llm.shared import read_table
 
+#: The largest q.
 Q = 8
 #: Edits allowed per character of an item. The q-gram bound needs this times Q to be below 1.
 EDIT_RATE = 0.08
@@ -36,43 +38,55 @@ def normalised(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return lower_table()[codes], starts
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of the Q code points from each place on; its high bits are the best mixed."""
-    grams = codes.astype(np.uint64)
-    for step in (1, 2, 4):
+def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the q code points from each place on; its high bits are the best mixed."""
+    grams, size = codes.astype(np.uint64), 1
+    while size < q:
+        step = min(size, q - size)
         grams = grams[:-step] + grams[step:] * np.uint64(pow(_ODD, step, 1 << 64))
+        size += step
     return grams
 
 
+def gram_size(length: int) -> int:
+    """The largest q up to Q of which an item of this length keeps a q-gram, whatever its edits."""
+    return min(Q, length // (int(length * EDIT_RATE) + 1))
+
+
+def benchmark_indexes(items: list[tuple[int, str]]) -> list[BenchmarkIndex]:
+    """An index for each q that the items need."""
+    by_size: dict[int, list[tuple[int, str]]] = {}
+    for item in items:
+        by_size.setdefault(gram_size(len(item[1])), []).append(item)
+    return [BenchmarkIndex(same, q) for q, same in by_size.items()]
+
+
 class BenchmarkIndex:
-    """The q-grams of a block of benchmark items."""
+    """The q-grams of benchmark items that have the same q."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], q: int):
+        self.q = q
         self.ids = np.array([item for item, _ in items], np.int64)
         codes, starts = normalised([text for _, text in items])
         self.texts = [codes[a : b - 1] for a, b in zip(starts, starts[1:], strict=False)]
         self.sizes = np.diff(starts) - 1
         self.budgets = (self.sizes * EDIT_RATE).astype(np.int64)
-        self.needed = np.maximum(self.sizes - Q + 1 - self.budgets * Q, 1)
-        grams, owners, places = [], [], []
-        for item, text in enumerate(self.texts):
-            if len(text) >= Q:
-                grams.append(gram_hashes(text))
-                owners.append(np.full(len(grams[-1]), item))
-                places.append(np.arange(len(grams[-1])))
-        every = np.concatenate([np.empty(0, np.uint64), *grams])
+        self.needed = self.sizes - q + 1 - self.budgets * q
+        self.heads = np.stack([text[:q] for text in self.texts])
+        grams = [gram_hashes(text, q) for text in self.texts]
+        every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
-        self.owners = np.concatenate([np.empty(0, np.int64), *owners])[order].astype(np.int64)
-        self.places = np.concatenate([np.empty(0, np.int64), *places])[order].astype(np.int64)
+        self.owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.places = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
     def matches(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, start, stop, edits) of the best match of each item in each text."""
-        if len(codes) < Q or not len(self.grams):
+        if len(codes) < self.q:
             return
-        grams = gram_hashes(codes)
+        grams = gram_hashes(codes, self.q)
         hits = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(self.grams, grams[hits], "left")
         counts = np.searchsorted(self.grams, grams[hits], "right") - low
@@ -83,6 +97,11 @@ class BenchmarkIndex:
         at, item = np.repeat(hits, counts), self.owners[entry]
         diagonal = at - self.places[entry] + int(self.sizes.max())
         text = np.searchsorted(starts, at, "right") - 1
+        whole = self.sizes[item] == self.q
+        yield from self._first_places(codes, starts, at[whole], text[whole], item[whole])
+        item, diagonal, text = item[~whole], diagonal[~whole], text[~whole]
+        if not len(item):
+            return
         width = np.maximum(self.budgets[item], 1)
         bands = [np.stack([text, item, diagonal // width - shift], 1) for shift in (0, 1)]
         kept, shared = _rows_with_counts(np.concatenate(bands))
@@ -100,6 +119,19 @@ class BenchmarkIndex:
         for (text_at, item_at), (edits, start, stop) in best.items():
             yield text_at, int(self.ids[item_at]), start, stop, edits
 
+    def _first_places(
+        self, codes: np.ndarray, starts: np.ndarray, at: np.ndarray, text: np.ndarray, item: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, int]]:
+        """Matches of items that are a single q-gram, from ascending places with its hash."""
+        same = at + self.q < starts[text + 1]
+        at, text, item = at[same], text[same], item[same]
+        same = (codes[at[:, None] + np.arange(self.q)] == self.heads[item]).all(axis=1)
+        at, text, item = at[same], text[same], item[same]
+        _, first = np.unique(text * len(self.ids) + item, return_index=True)
+        for k in first.tolist():
+            start = int(at[k] - starts[text[k]])
+            yield int(text[k]), int(self.ids[item[k]]), start, start + self.q, 0
+
 
 def _rows_with_counts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows of three non-negative columns, and how often each occurs."""
@@ -134,14 +166,16 @@ def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int,
     return int(row[stop]), int(origin[stop]), stop
 
 
-def _search(index, at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _search(indexes, at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for first, texts in text_groups(batch.column(at).to_pylist()):
-                for text, *match in index.value.matches(*normalised(texts)):
-                    rows.append(first + text)
-                    found.append(match)
+                codes, starts = normalised(texts)
+                for index in indexes.value:
+                    for text, *match in index.matches(codes, starts):
+                        rows.append(first + text)
+                        found.append(match)
             columns = np.array(found, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)],
@@ -155,9 +189,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     """(key, item_id, start, stop, edits): each benchmark item's best match in each document.
 
     Case and kinds of white space are ignored; a match has at most ``EDIT_RATE`` edits per
-    character of the item. ``start`` and ``stop`` count code points. Items shorter than Q
-    characters, NULL texts and empty tables match nothing. Repeated documents and items
-    match each; other columns are ignored.
+    character of the item. ``start`` and ``stop`` count code points. Empty and NULL texts and
+    empty tables match nothing. Repeated documents and items match each; other columns are
+    ignored.
 
     Benchmarks are sought in blocks of bounded size, each broadcast in turn, so neither their
     number nor their length is limited.
@@ -165,12 +199,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, item_id long, start long, stop long, edits long"
-    items = benchmark.where(F.length("text") >= Q).select("item_id", "text")
+    items = benchmark.where(F.length("text") > 0).select("item_id", "text")
     found = spark.createDataFrame([], schema)
     block, size = [], 0
 
     def search() -> DataFrame:
-        return rows.mapInArrow(_search(spark.sparkContext.broadcast(BenchmarkIndex(block)), 1), schema)
+        return rows.mapInArrow(_search(spark.sparkContext.broadcast(benchmark_indexes(block)), 1), schema)
 
     for item in items.toLocalIterator():
         if block and size + len(item["text"]) > BLOCK_CHARS:
