@@ -184,6 +184,15 @@ def test_quality_without_labels_or_texts(spark):
     assert [round(r["score"], 6) for r in rows] == [0.5, 0.5, 0.5]
 
 
+def test_quality_is_learned_from_very_long_documents(spark):
+    texts = ["a calm line of plain words\n" * 2500, "$$ 50% !!! | >>\n" * 2500]
+    model = line_quality.learn_quality(docs(spark, texts), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    good, bad = line_quality.score_texts(model, texts)
+    assert good > bad + 0.3
+    places = line_quality.lines_to_fit(2500, 2000)
+    assert len(set(places.tolist())) == 2000 and (places[0], places[-1]) == (0, 2499)
+
+
 def test_languages(spark):
     english, code = sentences(1, 300), sentences(2, 300, "zur der und nicht ein wir ist auch über für".split())
     rows = [(english, "en"), (code, "de"), (None, "en"), ("12", None)]

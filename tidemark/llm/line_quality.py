@@ -26,8 +26,11 @@ from tidemark.llm.shared import read_table
 #: Groups of characters whose share of a line is a feature.
 _MARKS = ("!", "|", "#$%&*", ".,", "0123456789", " ", "<>{}[]=/\\_", "?;:\"'()-")
 
-#: Documents with more lines than this are scored, but not used for fitting.
-MOST_FIT_LINES = 2000
+#: Lines that a fit holds at most. Each document of the sample may give an equal part of them.
+MOST_FIT_LINES = 8_000_000
+
+#: A document with more lines than its part gives so many runs of lines, spread over all of it.
+FIT_RUNS = 20
 
 
 @dataclass(frozen=True)
@@ -154,22 +157,32 @@ def score_texts(model: QualityModel, texts: list[str]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(slope * (_good_share(marginals, sizes, lines) - middle), -30, 30)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch.column(1).to_pylist()
-        for first, texts in text_groups(batch.column(0).to_pylist()):
-            features, sizes, lines = line_features(texts)
-            ends = np.cumsum(lines)
-            rows = [
-                (labels[first + i], sizes[end - n : end].astype("<i8").tobytes(), features[end - n : end].tobytes())
-                for i, (n, end) in enumerate(zip(lines, ends, strict=True))
-                if n <= MOST_FIT_LINES
-            ]
-            columns = list(zip(*rows, strict=True)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())],
-                ["label", "sizes", "features"],
-            )
+def lines_to_fit(count: int, most: int) -> np.ndarray:
+    """The places of all lines, or of runs from beginning to end that make up at most ``most``."""
+    if count <= most:
+        return np.arange(count)
+    runs = min(FIT_RUNS, most)
+    length = most // runs
+    return (np.linspace(0, count - length, runs).astype(int)[:, None] + np.arange(length)).ravel()
+
+
+def _describe(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(1).to_pylist()
+            for first, texts in text_groups(batch.column(0).to_pylist()):
+                features, sizes, lines = line_features(texts)
+                places = [end - n + lines_to_fit(n, most) for n, end in zip(lines, np.cumsum(lines), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(labels[first : first + len(texts)], pa.int32()),
+                        pa.array([sizes[p].astype("<i8").tobytes() for p in places], pa.binary()),
+                        pa.array([features[p].tobytes() for p in places], pa.binary()),
+                    ],
+                    ["label", "sizes", "features"],
+                )
+
+    return run
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, *, fit_documents: int = 4000) -> QualityModel:
@@ -177,6 +190,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, *, fit_documents: int
 
     ``documents`` has (doc_id, text), ``labels`` (doc_id, quality). Without labelled documents
     of both kinds every score is the share of documents labelled good, or 0.5 without any.
+    Very long documents take part with runs of their lines, which bounds the fit to
+    ``MOST_FIT_LINES`` lines.
     """
     known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(fit_documents)
@@ -184,7 +199,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, *, fit_documents: int
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .select("text", "quality")
-        .mapInArrow(_describe, "label int, sizes binary, features binary")
+        .mapInArrow(_describe(max(MOST_FIT_LINES // fit_documents, 1)), "label int, sizes binary, features binary")
         .collect()
     )
     rows.sort(key=lambda row: (row["label"], row["sizes"], row["features"]))
