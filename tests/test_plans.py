@@ -62,3 +62,13 @@ def test_sessions_read_the_feed_once_and_combine_before_the_shuffle(spark, sf001
     # Rows are combined per user and slot of time first; only then does a window run over a user's slots.
     assert re.search(r"hashpartitioning\(k#\d+L, [^,]*slot[^,]*#\d+L|hashpartitioning\(k#\d+L, _groupingexpression#\d+L", plan)
     assert "windowspecdefinition(k#" in plan
+
+
+def test_funnel_spreads_a_users_events(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(event_metrics.conversion_funnel(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Left keys \[2\]: \[user_id#\d+L?, part#\d+L?\]", plan)) >= 2

@@ -285,12 +285,16 @@ FROM s LEFT JOIN c USING (user_id) LEFT JOIN p USING (user_id) GROUP BY 1
 """
 
 
+#: Parts into which each user's events are spread when they meet the user's earlier step.
+FUNNEL_PARTS = 32
+
+
 def conversion_funnel(spark: SparkSession, source_folder: str) -> DataFrame:
     """Users per day of their first search, and how many went on to a cart and then a purchase.
 
-    Each step is the earliest event strictly after the step before it. Every step is a
-    minimum per user, combined before the shuffle, so a user with very many events is no
-    burden on one task.
+    Each step is the earliest event strictly after the step before it. Events meet that step
+    in parts, by user and time, and every step is a minimum per user, combined before the
+    shuffle. So a user with very many events is no burden on one task.
     """
     events = EventProject(spark, source_folder, "funnel").source("event_log")
     events = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
@@ -298,7 +302,10 @@ def conversion_funnel(spark: SparkSession, source_folder: str) -> DataFrame:
     def earliest(kind: str, after: Optional[DataFrame] = None) -> DataFrame:
         found = events.where(F.col("event_type") == kind).select("user_id", "event_time")
         if after is not None:
-            found = found.join(after.toDF("user_id", "reached"), "user_id").where("event_time > reached")
+            parts = F.explode(F.sequence(F.lit(0), F.lit(FUNNEL_PARTS - 1))).alias("part")
+            reached = after.toDF("user_id", "reached").select("*", parts)
+            found = found.withColumn("part", F.pmod(F.xxhash64("event_time"), F.lit(FUNNEL_PARTS)).cast("int"))
+            found = found.join(reached, ["user_id", "part"]).where("event_time > reached")
         return found.groupBy("user_id").agg(F.min("event_time").alias(kind))
 
     searched = earliest("search")
