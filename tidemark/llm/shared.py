@@ -31,9 +31,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """The same as a compressed Parquet table, for rows too bulky for a checkpoint."""
     spark = df.sparkSession
     path = f"{shared_root(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
