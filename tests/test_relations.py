@@ -10,6 +10,7 @@ from tidemark.operators.relations import (
     drop_relation,
     materialize_table,
     materialize_view,
+    partition_columns,
     quote_name,
     recover,
     relation_kind,
@@ -80,6 +81,33 @@ def test_rename_within_and_across_schemas(spark, ws):
     assert moved.count() == 4 and relation_kind(spark, ws.table("t2")) is None
 
 
+def test_partitioned_table_keeps_rows_and_partitions_when_replaced_or_renamed(spark, ws):
+    name = ws.table("t")
+
+    def rows(shift):
+        day = F.when(F.col("id") == 0, None).otherwise(F.expr("date_add(date'2024-01-01', cast(id % 3 as int))"))
+        return spark.range(9).select((F.col("id") + shift).alias("id"), day.alias("day"))
+
+    def same(table, shift):
+        held = sorted((r["id"], str(r["day"])) for r in spark.table(table).collect())
+        assert held == sorted((r["id"], str(r["day"])) for r in rows(shift).collect())
+        assert partition_columns(spark, table) == ["day"]
+        assert spark.table(table).where("day = date'2024-01-02'").count() == 3
+
+    materialize_table(spark, name, rows(0), partition_by=["day"])
+    same(name, 0)
+    materialize_table(spark, name, rows(5), partition_by=["day"])
+    same(name, 5)
+    rename_relation(spark, name, ws.table("moved"))
+    same(ws.table("moved"), 5)
+    # A new table at the old place must survive the end of the one that left it.
+    materialize_table(spark, name, rows(7), partition_by=["day"])
+    other = new_schema(ws, "other")
+    rename_relation(spark, ws.table("moved"), f"{other}.t")
+    same(f"{other}.t", 5)
+    same(name, 7)
+
+
 def test_rename_onto_existing_name_changes_nothing(spark, ws):
     a, b = ws.table("a"), ws.table("b")
     replace_table(spark, a, spark.range(1))

@@ -66,14 +66,36 @@ def _drop(spark: SparkSession, name: str, kind: Optional[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
 
-def _rename(spark: SparkSession, src: str, dst: str, kind: str, *, refresh: bool = True) -> None:
+def _rename(spark: SparkSession, src: str, dst: str, kind: str) -> None:
     keyword = "VIEW" if kind == "view" else "TABLE"
     spark.sql(f"ALTER {keyword} {quote_name(src)} RENAME TO {quote_name(dst)}")
-    if kind != "view" and refresh:
+    if kind != "view":
+        _find_partitions(spark, dst)
         # A managed table's folder moves with its name; forget listings of the old files.
         spark.catalog.refreshTable(dst)
 
 
+def _find_partitions(spark: SparkSession, name: str) -> None:
+    """Register a partitioned table's partitions where its folder is now.
+
+    A rename moves the folder, but a catalog may go on looking for each partition at its old
+    place. The table would then read as empty, and dropping it would delete whatever table has
+    taken that place since.
+    """
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
+    except AnalysisException as exc:
+        if exc.getCondition() != "NOT_A_PARTITIONED_TABLE":
+            raise
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns that a stored table is partitioned by, in order; none for a view."""
+    listed = [row["col_name"] for row in spark.sql(f"DESCRIBE TABLE {quote_name(name)}").collect()]
+    heading = "# Partition Information"
+    return listed[listed.index(heading) + 2 :] if heading in listed else []
+
+
 def _existing_names(spark: SparkSession, names: list[str]) -> Optional[set[str]]:
     """Which of several same-schema names exist, from one ``SHOW TABLES ... LIKE``; None if unsure."""
     schema, _ = _namespace(spark, names[0])
@@ -173,12 +195,14 @@ def write_new_table(
 ) -> None:
     """Write a DataFrame as a new managed Parquet table; fails if the name is taken.
 
-    ``properties`` may be a function, called after the write, for values that
+    With ``partition_by``, the rows of a partition are gathered first, so that it gets few files;
+    adaptive execution splits a large partition over several tasks. ``properties`` may be a function, called after the write, for values that
     the write itself observes.
     """
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        gathered = df.hint("rebalance", *partition_by)
+        writer = gathered.write.format("parquet").mode("errorifexists").partitionBy(*partition_by)
     writer.saveAsTable(name)
     df.sparkSession.catalog.refreshTable(name)
     if callable(properties):
@@ -195,7 +219,7 @@ def swap_in(spark: SparkSession, name: str, new: str) -> None:
         _rename(spark, new, name, "table")
     elif kind == "table":
         old = set_aside_name(name)
-        _rename(spark, name, old, "table", refresh=False)  # read no more: dropped below
+        _rename(spark, name, old, "table")
         _rename(spark, new, name, "table")
         _drop(spark, old, "table")
     else:
@@ -308,7 +332,8 @@ def rename_relation(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
     Renaming onto an existing name is an error and changes nothing. Spark
     renames only within one schema; across schemas a table is copied in full
-    before the old one is dropped, and a view is recreated from its text.
+    before the old one is dropped, and a view is recreated from its text. A partitioned table
+    stays partitioned.
     """
     kind = relation_kind(spark, src)
     if kind is None:
@@ -323,7 +348,7 @@ def rename_relation(spark: SparkSession, src: str, dst: str) -> DataFrame:
         spark.sql(f"CREATE VIEW {quote_name(dst)} AS {view_text(spark, src)}")
         _drop(spark, src, "view")
     else:
-        write_new_table(spark.table(src), dst)
+        write_new_table(spark.table(src), dst, partition_by=partition_columns(spark, src))
         _drop(spark, src, "table")
     return spark.table(dst)
 
