@@ -11,10 +11,10 @@ import pytest
 
 from expected_sql import assert_same_rows
 from tidemark.operators.strategies import DuplicateBatchKey
-from tidemark.plans import catalog, event_metrics, export_load, incremental_jobs, model_jobs
+from tidemark.plans import catalog, change_tracking, event_metrics, export_load, incremental_jobs, model_jobs
 from tidemark.streaming import jobs as streaming_jobs
 
-MODULES = [model_jobs, incremental_jobs, event_metrics, export_load, catalog, streaming_jobs]
+MODULES = [model_jobs, incremental_jobs, event_metrics, export_load, catalog, change_tracking, streaming_jobs]
 
 
 def paired_jobs():
@@ -29,7 +29,7 @@ def paired_jobs():
 
 
 # On the odd copy, a merge whose matching key repeats in the batch must refuse to run.
-REFUSED_ON_ODD = {"merge_upsert": DuplicateBatchKey}
+REFUSED_ON_ODD = {"merge_upsert": DuplicateBatchKey, "partitioned_incremental_merge": DuplicateBatchKey}
 
 
 def test_every_sql_has_a_job():

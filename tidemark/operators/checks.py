@@ -34,6 +34,32 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def compare_with_source(table: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Keys of ``source`` that the table does not hold exactly once and up to date.
+
+    ``source`` has one row per key; NULL keys are left out. Returns its columns with a ``status``
+    and the number of rows with that key in the table (``target_rows``): 'missing' without any,
+    'outdated' when none equals the source in ``columns`` (NULL equals NULL), else 'repeated'.
+
+    Equal rows of the table are counted before they meet the source, so a key that is repeated
+    very often is no burden on one task.
+    """
+    held = table.groupBy(key, *columns).agg(F.count("*").alias("_rows"))
+    held = held.select(F.col(key), F.struct(*columns).alias("_held"), "_rows")
+    expected = source.where(F.col(key).isNotNull()).withColumn("_expected", F.struct(*columns))
+    compared = (
+        expected.join(held, key, "left")
+        .groupBy(key)
+        .agg(
+            F.first(F.struct(*source.columns)).alias("_source"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("target_rows"),
+            F.coalesce(F.bool_or(F.col("_held").eqNullSafe(F.col("_expected"))), F.lit(False)).alias("_equal"),
+        )
+    )
+    status = F.when(F.col("target_rows") == 0, "missing").when(~F.col("_equal"), "outdated").when(F.col("target_rows") > 1, "repeated")
+    return compared.withColumn("status", status).where(F.col("status").isNotNull()).select("_source.*", "status", "target_rows")
+
+
 TEST_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("test_name", T.StringType()),

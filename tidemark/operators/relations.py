@@ -15,18 +15,25 @@ import hashlib
 from typing import Callable, Iterable, Optional, Sequence, Union
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 NEW_SUFFIX = "__tm_new"
 OLD_SUFFIX = "__tm_old"
 BATCH_SUFFIX = "__tm_batch"
+PARTITIONS_SUFFIX = "__tm_part"
 
 Hook = Union[str, Callable[[SparkSession, str], object]]
 
 
+def quote_part(name: str) -> str:
+    """Quote one name, such as a column's, with backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quote_name(name: str) -> str:
     """Quote each dot-separated part of a relation name with backticks."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(quote_part(part) for part in name.split("."))
 
 
 def relation_kind(spark: SparkSession, name: str) -> Optional[str]:
@@ -59,6 +66,10 @@ def staging_name(name: str) -> str:
     return name + BATCH_SUFFIX
 
 
+def rewrite_name(name: str) -> str:
+    return name + PARTITIONS_SUFFIX
+
+
 def _drop(spark: SparkSession, name: str, kind: Optional[str]) -> None:
     if kind == "view":
         spark.sql(f"DROP VIEW IF EXISTS {quote_name(name)}")
@@ -114,11 +125,14 @@ def recover(spark: SparkSession, name: str, *, staging: bool = True) -> list[str
     A target set aside but never replaced is renamed back; a set-aside copy
     next to a complete target is dropped; a half-built replacement is
     dropped, and so is a leftover staging table unless ``staging`` is False
-    (as while a load is reading its own staged batch). Returns what was done.
+    (as while a load is reading its own staged batch). Partitions that were
+    rewritten in full but not all put in place are put there now. Returns what
+    was done.
     """
     actions = []
     old, new, batch = set_aside_name(name), building_name(name), staging_name(name)
-    names = [name, old, new, batch]
+    pending = rewrite_name(name)
+    names = [name, old, new, batch, pending]
     existing = _existing_names(spark, names) if "." in name else None
     if existing is not None and not existing - {name}:
         return actions  # nothing left behind: the usual case, settled by one listing
@@ -130,6 +144,13 @@ def recover(spark: SparkSession, name: str, *, staging: bool = True) -> list[str
         else:
             _drop(spark, old, kinds[old])
             actions.append(f"dropped set-aside {old}")
+    if kinds[pending] is not None:
+        if relation_kind(spark, name) == "table":
+            finish_rewrite(spark, name)
+            actions.append(f"finished the rewrite of partitions of {name}")
+        else:
+            _drop(spark, pending, kinds[pending])
+            actions.append(f"dropped leftover {pending}")
     for leftover in (new, batch) if staging else (new,):
         if kinds[leftover] is not None:
             _drop(spark, leftover, kinds[leftover])
@@ -247,6 +268,69 @@ def replace_table(
     return spark.table(name)
 
 
+#: In a table of rewritten partitions: true for a row, false for the record that a partition is rewritten.
+ROW_FLAG = "__tm_row"
+
+
+def rewrite_partitions(
+    spark: SparkSession, name: str, rows: DataFrame, touched: DataFrame, *, properties: Properties = None
+) -> None:
+    """Replace the content of some partitions of table ``name``; the files of all others stay as they are.
+
+    ``touched`` lists the partitions by the table's partition columns and ``rows`` holds all that they
+    should contain. It may read the table. A partition left without rows is dropped, and columns that
+    only ``rows`` has are added to the table, where older rows hold NULL.
+
+    Everything is first written next to the table, in one piece. Until that is complete, the table is
+    unchanged; from then on, :func:`recover` finishes what an interrupted run left undone.
+    """
+    listed = touched.withColumn(ROW_FLAG, F.lit(False))
+    staged = rows.withColumn(ROW_FLAG, F.lit(True)).unionByName(listed, allowMissingColumns=True)
+    write_new_table(staged, rewrite_name(name), properties=properties)
+    finish_rewrite(spark, name)
+
+
+def finish_rewrite(spark: SparkSession, name: str) -> None:
+    """Put completely written partitions in place; may be repeated after any interruption."""
+    pending = rewrite_name(name)
+    staged, columns = spark.table(pending), partition_columns(spark, name)
+    known = {column.lower() for column in spark.table(name).columns}
+    added = [f for f in staged.schema if f.name.lower() not in known and f.name != ROW_FLAG]
+    if added:
+        listed = ", ".join(f"{quote_part(f.name)} {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({listed})")
+    touched = staged.groupBy(*columns).agg(F.max(ROW_FLAG).alias("filled")).collect()
+    location = next(
+        row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect() if row["col_name"] == "Location"
+    )
+    (
+        staged.where(ROW_FLAG).drop(ROW_FLAG)
+        .hint("rebalance", *columns)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+        .parquet(location)
+    )
+    filled = [partition_spec(row, columns) for row in touched if row["filled"]]
+    emptied = [partition_spec(row, columns) for row in touched if not row["filled"]]
+    if filled:
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {' '.join(filled)}")
+    if emptied:
+        spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS {', '.join(emptied)}")
+    kept = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {quote_name(pending)}").collect()}
+    kept = {key: value for key, value in kept.items() if key.startswith("tidemark.")}
+    if kept:
+        set_table_properties(spark, name, kept)
+    spark.catalog.refreshTable(name)
+    _drop(spark, pending, "table")
+
+
+def partition_spec(row: Row, columns: Sequence[str]) -> str:
+    """One partition as SQL, such as ``PARTITION (`day` = '2024-01-31')``."""
+    def text(value: object) -> str:
+        return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return "PARTITION (" + ", ".join(f"{quote_part(column)} = {text(row[column])}" for column in columns) + ")"
+
+
 def materialize_table(
     spark: SparkSession,
     name: str,

@@ -179,8 +179,3 @@ def delete_insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str])
     cols = target.columns
     kept = target.join(batch_keys(batch, keys), keys, "left_anti")
     return kept.select(cols).unionByName(batch.select(cols))
-
-
-def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every target row and every batch row, matched by column name."""
-    return target.unionByName(batch.select(target.columns))

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import types as wt
-from tidemark.plans.project import EventProject
+from tidemark.plans.project import (
+    FIRST_LOAD_AT,
+    EventProject,
+    build_event_summary,
+    build_platform_event_top,
+    build_staging_view,
+    load_events,
+)
+from tidemark.sources.session_catalog import session_listings
 
 RELATION_KEY = ["table_catalog", "table_schema", "table_name"]
 
@@ -249,6 +257,26 @@ def catalog_spark_types(spark: SparkSession, source_folder: str) -> DataFrame:
     return spark_types(columns)
 
 
+def labelled_docs(tables: DataFrame, columns: DataFrame, schemas: Sequence[str]) -> DataFrame:
+    """The documentation catalog with each column's type label."""
+    docs = docs_catalog(tables, columns, schemas)
+    labels = label_columns(columns).select(
+        F.col("table_catalog").alias("table_database"), "table_schema", "table_name",
+        F.col("ordinal_position").alias("column_index"), "label",
+    )
+    return docs.join(labels, ["table_database", "table_schema", "table_name", "column_index"]).select(*docs.columns, "label")
+
+
+def catalog_from_session(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The documentation catalog of the event project's own schema, read from the session's catalog."""
+    project = EventProject(spark, source_folder, "session_docs")
+    build_event_summary(project)
+    build_platform_event_top(project)
+    load_events(project, project.source("event_log"), FIRST_LOAD_AT)
+    build_staging_view(project)
+    return labelled_docs(*session_listings(spark, [project.ws.schema]), [project.ws.schema])
+
+
 def catalog_docs_generate(
     spark: SparkSession, source_folder: str, schemas: Sequence[str] = ("analytics", "stage")
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.scalars import load_time_literal
+from tidemark.functions.scalars import load_time_literal, with_load_timestamp
 from tidemark.operators.checks import check_not_null as null_rows
 from tidemark.operators.checks import check_unique as repeated_values
 from tidemark.operators.checks import run_column_tests
@@ -24,6 +24,7 @@ from tidemark.plans.project import (
     SECOND_LOAD_AT,
     EventProject,
     event_columns,
+    events_model,
     load_events,
     summarize_events,
 )
@@ -103,6 +104,34 @@ SELECT {_COLS}, {_FIRST} AS loaded_at FROM event_log
 UNION ALL SELECT {_COLS}, {_SECOND} FROM ({_BATCH})
 """
 
+PARTITIONED_INCREMENTAL_MERGE_SQL = f"""
+WITH t AS (SELECT {_COLS}, {_FIRST} AS loaded_at FROM event_log),
+b AS (SELECT {_COLS}, {_SECOND} AS loaded_at FROM event_increment)
+SELECT *, CAST(event_time AS DATE) AS event_date FROM (
+  SELECT * FROM t WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM b WHERE event_id IS NOT NULL)
+  UNION ALL SELECT b.* FROM t JOIN b ON t.event_id = b.event_id
+  UNION ALL
+  SELECT * FROM b WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM t WHERE event_id IS NOT NULL))
+"""
+
+INCREMENTAL_SCHEMA_CHANGE_SQL = f"""
+WITH b AS ({_BATCH.replace(_COLS, _COLS + ", platform, revenue")})
+SELECT {_COLS}, {_FIRST} AS loaded_at, NULL::VARCHAR AS platform, NULL::DOUBLE AS revenue FROM event_log
+WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM b WHERE event_id IS NOT NULL)
+UNION ALL
+SELECT b.event_id, b.event_type, b.user_id, b.event_time, b.event_properties, {_SECOND}, b.platform, b.revenue
+FROM event_log t JOIN b ON t.event_id = b.event_id
+UNION ALL
+SELECT {_COLS}, {_SECOND}, platform, revenue FROM b
+WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM event_log WHERE event_id IS NOT NULL)
+"""
+
+INCREMENTAL_SQL_HEADER_SQL = f"""
+SELECT event_id, lower(trim(event_type, ' ' || chr(9) || chr(10) || chr(13))) AS event_type, user_id, event_time,
+       event_properties, loaded_at
+FROM ({EVENTS_INCREMENTAL_MERGE_SQL})
+"""
+
 EVENTS_FULL_REFRESH_SQL = f"""
 SELECT {_COLS}, {_SECOND} AS loaded_at FROM event_log
 UNION ALL SELECT {_COLS}, {_SECOND} FROM event_increment
@@ -257,6 +286,60 @@ def events_incremental_merge(spark: SparkSession, source_folder: str) -> DataFra
     return spark.table(name)
 
 
+def partitioned_incremental_merge(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The events table by event date, with every row of the later delivery merged in.
+
+    Only the dates that updated and inserted rows leave or enter are written anew.
+    """
+    project = EventProject(spark, source_folder, "by_date")
+
+    def load(source: str, loaded_at: dt.datetime) -> DataFrame:
+        events = events_model(project, project.source(source), loaded_at).withColumn("event_date", F.to_date("event_time"))
+        return incremental(spark, project.relation("events_by_date"), events, unique_key="event_id",
+                           partition_by=["event_date"]).table(spark)
+
+    load("event_log", FIRST_LOAD_AT)
+    return load("event_increment", SECOND_LOAD_AT)
+
+
+def incremental_schema_change(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The incremental merge, whose model gains platform and revenue before run 2.
+
+    The stored table takes both columns on; rows that run 2 does not write hold NULL there.
+    """
+    project = EventProject(spark, source_folder, "new_columns")
+    load_events(project, project.source("event_log"), FIRST_LOAD_AT)
+    source = project.source("event_increment")
+    widened = with_load_timestamp(event_columns(source, "platform", "revenue"), SECOND_LOAD_AT)
+    return incremental(spark, project.relation("events_incremental"), widened, unique_key="event_id",
+                       mark_column="event_time", on_schema_change="append_new_columns").table(spark)
+
+
+CLEAN_NAME_HEADER = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION clean_name(name STRING) RETURNS STRING RETURN lower(btrim(name, ' \t\r\n'))
+"""
+
+
+def incremental_sql_header(spark: SparkSession, source_folder: str) -> DataFrame:
+    """The incremental merge with event names cleaned by a function that the model's header defines.
+
+    The function exists only while a run builds its query.
+    """
+    project = EventProject(spark, source_folder, "header")
+
+    def load(name: str, loaded_at: dt.datetime) -> DataFrame:
+        source = project.source(name)
+        return incremental(
+            spark, project.relation("events_incremental"),
+            lambda: events_model(project, source.withColumn("event_type", F.expr("clean_name(event_type)")), loaded_at),
+            unique_key="event_id", mark_column="event_time", sql_header=CLEAN_NAME_HEADER,
+            post=["DROP TEMPORARY FUNCTION clean_name"],
+        ).table(spark)
+
+    load("event_log", FIRST_LOAD_AT)
+    return load("event_increment", SECOND_LOAD_AT)
+
+
 def events_incremental_delete_insert(spark: SparkSession, source_folder: str) -> DataFrame:
     """As the merge job, with delete+insert on event_id for run 2."""
     project = EventProject(spark, source_folder, "incr_delins")

@@ -68,9 +68,9 @@ class EventProject:
         return self.spark.table(self.relation(model))
 
 
-def event_columns(df: DataFrame) -> DataFrame:
-    """The five columns the staging and incremental models carry."""
-    return df.select(*EVENT_COLUMNS)
+def event_columns(df: DataFrame, *more: str) -> DataFrame:
+    """The five columns the staging and incremental models carry, and ``more``."""
+    return df.select(*EVENT_COLUMNS, *more)
 
 
 def staging_sql(source: str, rows: int = STAGING_ROWS) -> str:
@@ -140,10 +140,11 @@ def build_platform_event_top(project: EventProject, **hooks) -> DataFrame:
 
 
 def load_events(project: EventProject, source: DataFrame, loaded_at: dt.datetime, *,
-                strategy: str = "merge", unique_key="event_id", full_refresh: bool = False) -> LoadReport:
-    """One run of the incremental events model, marked on event_time."""
+                strategy: str = "merge", unique_key="event_id", full_refresh: bool = False, **options) -> LoadReport:
+    """One run of the incremental events model, marked on event_time; ``options`` go to :func:`incremental`."""
     return incremental(
         project.spark, project.relation("events_incremental"),
         events_model(project, source, loaded_at),
         strategy=strategy, unique_key=unique_key, mark_column="event_time", full_refresh=full_refresh,
+        **options,
     )
