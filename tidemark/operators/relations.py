@@ -77,29 +77,21 @@ def _drop(spark: SparkSession, name: str, kind: Optional[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
 
-def _rename(spark: SparkSession, src: str, dst: str, kind: str) -> None:
+def _rename(spark: SparkSession, src: str, dst: str, kind: str, partitioned: Optional[bool] = None) -> None:
     keyword = "VIEW" if kind == "view" else "TABLE"
     spark.sql(f"ALTER {keyword} {quote_name(src)} RENAME TO {quote_name(dst)}")
     if kind != "view":
-        _find_partitions(spark, dst)
+        if partitioned is None:
+            partitioned = bool(partition_columns(spark, dst))
+        if partitioned:
+            # The folder has moved, but a catalog may go on looking for each partition at its old
+            # place. The table would then read as empty, and dropping it would delete whatever
+            # table has taken that place since.
+            spark.sql(f"MSCK REPAIR TABLE {quote_name(dst)} SYNC PARTITIONS")
         # A managed table's folder moves with its name; forget listings of the old files.
         spark.catalog.refreshTable(dst)
 
 
-def _find_partitions(spark: SparkSession, name: str) -> None:
-    """Register a partitioned table's partitions where its folder is now.
-
-    A rename moves the folder, but a catalog may go on looking for each partition at its old
-    place. The table would then read as empty, and dropping it would delete whatever table has
-    taken that place since.
-    """
-    try:
-        spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
-    except AnalysisException as exc:
-        if exc.getCondition() != "NOT_A_PARTITIONED_TABLE":
-            raise
-
-
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The columns that a stored table is partitioned by, in order; none for a view."""
     listed = [row["col_name"] for row in spark.sql(f"DESCRIBE TABLE {quote_name(name)}").collect()]
@@ -232,19 +224,19 @@ def write_new_table(
         set_table_properties(df.sparkSession, name, properties)
 
 
-def swap_in(spark: SparkSession, name: str, new: str) -> None:
+def swap_in(spark: SparkSession, name: str, new: str, partitioned: Optional[bool] = None) -> None:
     """Put the complete table ``new`` under ``name``, replacing a table or view there."""
     kind = relation_kind(spark, name)
     if kind == "view":
         _drop(spark, name, "view")
-        _rename(spark, new, name, "table")
+        _rename(spark, new, name, "table", partitioned)
     elif kind == "table":
         old = set_aside_name(name)
         _rename(spark, name, old, "table")
-        _rename(spark, new, name, "table")
+        _rename(spark, new, name, "table", partitioned)
         _drop(spark, old, "table")
     else:
-        _rename(spark, new, name, "table")
+        _rename(spark, new, name, "table", partitioned)
 
 
 def replace_table(
@@ -264,7 +256,7 @@ def replace_table(
     recover(spark, name, staging=False)
     new = building_name(name)
     write_new_table(df, new, partition_by=partition_by, properties=properties)
-    swap_in(spark, name, new)
+    swap_in(spark, name, new, bool(partition_by))
     return spark.table(name)
 
 
