@@ -11,16 +11,19 @@ import numpy as np
 GROUP_CHARS = 250_000
 
 
-def text_groups(texts: list[str | None], limit: int = GROUP_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Cut a batch's texts into runs of about ``limit`` characters: (first index, texts)."""
+def text_groups(texts: list[str | None], limit: int = GROUP_CHARS, least: int = 0) -> Iterator[tuple[int, list[str]]]:
+    """Cut a batch's texts into runs of about ``limit`` characters: (first index, texts).
+
+    A text counts as ``least`` characters at least, which bounds the number of texts in a run.
+    """
     first, size, group = 0, 0, []
     for at, text in enumerate(texts):
         text = text or ""
-        if group and size + len(text) > limit:
+        if group and size + max(len(text), least) > limit:
             yield first, group
             first, size, group = at, 0, []
         group.append(text)
-        size += len(text)
+        size += max(len(text), least)
     if group:
         yield first, group
 

@@ -3,7 +3,9 @@
 An item of m characters with at most e edits still shares m - q + 1 - e * q of its q-grams with
 the text, and their places lie within e of one diagonal. So shared q-grams are counted in
 diagonal bands that overlap by half, only bands with enough of them are kept, and each kept
-region is verified by an edit-distance alignment within the band. Short items have a smaller q,
+region is verified by an edit-distance alignment within the band. Q-grams that very many items
+share, as in templated benchmarks, are left out wherever the item's other q-grams suffice to
+find it, for which its q may be made smaller. Short items have a smaller q,
 so that at least one q-gram outlives the edits; an item that is one q-gram is found as it is.
 """
 
@@ -17,12 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import code_points, lower_table, text_groups
-from tidemark.llm.shared import read_table
+from tidemark.llm.shared import checkpointed, read_table
 
-#: The largest q.
-Q = 8
+#: The largest q, and the smallest one tried to do without common q-grams.
+Q, LEAST_Q = 8, 4
 #: Edits allowed per character of an item. The q-gram bound needs this times Q to be below 1.
 EDIT_RATE = 0.08
+#: A q-gram that occurs more often than this in a block of the benchmark is common.
+COMMON = 64
+#: Shared q-grams that are counted at once.
+HITS_AT_ONCE = 2_000_000
 #: Benchmark characters searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -54,11 +60,25 @@ def gram_size(length: int) -> int:
 
 
 def benchmark_indexes(items: list[tuple[int, str]]) -> list[BenchmarkIndex]:
-    """An index for each q that the items need."""
+    """An index for each q that the items need.
+
+    Edits destroy fewer small q-grams than large ones. An item that needs its common q-grams to be
+    found therefore tries a smaller q, down to ``LEAST_Q``.
+    """
     by_size: dict[int, list[tuple[int, str]]] = {}
     for item in items:
         by_size.setdefault(gram_size(len(item[1])), []).append(item)
-    return [BenchmarkIndex(same, q) for q, same in by_size.items()]
+    indexes = []
+    for q in range(Q, 0, -1):
+        same = by_size.get(q, [])
+        index = BenchmarkIndex(same, q) if same else None
+        if index and q > LEAST_Q and index.burdened.any():
+            by_size.setdefault(q - 1, []).extend(item for item, moves in zip(same, index.burdened) if moves)
+            same = [item for item, moves in zip(same, index.burdened) if not moves]
+            index = BenchmarkIndex(same, q) if same else None
+        if index:
+            indexes.append(index)
+    return indexes
 
 
 class BenchmarkIndex:
@@ -79,6 +99,15 @@ class BenchmarkIndex:
         self.grams = every[order]
         self.owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.places = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        # An item keeps sharing its rare q-grams, less than the common ones fewer than it needs.
+        _, kind, times = np.unique(self.grams, return_inverse=True, return_counts=True)
+        common = times[kind] > COMMON
+        shared = np.bincount(self.owners[common], minlength=len(grams))
+        spared = shared < self.needed
+        self.burdened = ~spared & (self.sizes > q)
+        self.needed = self.needed - np.where(spared, shared, 0)
+        kept = ~(common & spared[self.owners])
+        self.grams, self.owners, self.places = self.grams[kept], self.owners[kept], self.places[kept]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -93,19 +122,25 @@ class BenchmarkIndex:
         hits, low, counts = hits[counts > 0], low[counts > 0], counts[counts > 0]
         if not len(hits):
             return
-        entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        at, item = np.repeat(hits, counts), self.owners[entry]
-        diagonal = at - self.places[entry] + int(self.sizes.max())
-        text = np.searchsorted(starts, at, "right") - 1
-        whole = self.sizes[item] == self.q
-        yield from self._first_places(codes, starts, at[whole], text[whole], item[whole])
-        item, diagonal, text = item[~whole], diagonal[~whole], text[~whole]
-        if not len(item):
-            return
-        width = np.maximum(self.budgets[item], 1)
-        bands = [np.stack([text, item, diagonal // width - shift], 1) for shift in (0, 1)]
-        kept, shared = _rows_with_counts(np.concatenate(bands))
-        kept = kept[shared >= self.needed[kept[:, 1]]]
+        bands, shared, whole = [], [], {}
+        parts = np.flatnonzero(np.diff((np.cumsum(counts) - 1) // HITS_AT_ONCE)) + 1
+        for hit, lowest, count in zip(*(np.split(column, parts) for column in (hits, low, counts)), strict=True):
+            entry = np.repeat(lowest - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at, item = np.repeat(hit, count), self.owners[entry]
+            diagonal = at - self.places[entry] + int(self.sizes.max())
+            text = np.searchsorted(starts, at, "right") - 1
+            alone = self.sizes[item] == self.q
+            for match in self._first_places(codes, starts, at[alone], text[alone], item[alone]):
+                whole.setdefault(match[:2], match)
+            item, diagonal, text = item[~alone], diagonal[~alone], text[~alone]
+            width = np.maximum(self.budgets[item], 1)
+            for shift in (0, 1):
+                rows, times = _rows_with_counts(np.stack([text, item, diagonal // width - shift], 1))
+                bands.append(rows)
+                shared.append(times)
+        yield from whole.values()
+        kept, times = _rows_with_counts(np.concatenate(bands), np.concatenate(shared))
+        kept = kept[times >= self.needed[kept[:, 1]]]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text_at, item_at, band in kept.tolist():
             width_at = max(int(self.budgets[item_at]), 1)
@@ -133,12 +168,16 @@ class BenchmarkIndex:
             yield int(text[k]), int(self.ids[item[k]]), start, start + self.q, 0
 
 
-def _rows_with_counts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows of three non-negative columns, and how often each occurs."""
+def _rows_with_counts(rows: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of three columns from 0, 0 and -1 on, and how often each occurs, or their summed ``times``."""
+    if not len(rows):
+        return rows, np.zeros(0, np.int64)
     rows[:, 2] += 1
     high = rows.max(axis=0) + 1
     keys = (rows[:, 0] * high[1] + rows[:, 1]) * high[2] + rows[:, 2]
-    kept, counts = np.unique(keys, return_counts=True)
+    kept, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    if times is not None:
+        counts = np.bincount(place, times).astype(np.int64)
     rest, third = np.divmod(kept, high[2])
     return np.stack([*np.divmod(rest, high[1]), third - 1], 1), counts
 
@@ -193,8 +232,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     empty tables match nothing. Repeated documents and items match each; other columns are
     ignored.
 
-    Benchmarks are sought in blocks of bounded size, each broadcast in turn, so neither their
-    number nor their length is limited.
+    Benchmarks are sought in blocks of bounded size. Each is broadcast, searched for and let go
+    before the next one is read, so neither their number nor their length is limited.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -204,7 +243,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     block, size = [], 0
 
     def search() -> DataFrame:
-        return rows.mapInArrow(_search(spark.sparkContext.broadcast(benchmark_indexes(block)), 1), schema)
+        indexes = spark.sparkContext.broadcast(benchmark_indexes(block))
+        matches = checkpointed(rows.mapInArrow(_search(indexes, 1), schema))
+        indexes.destroy()
+        return matches
 
     for item in items.toLocalIterator():
         if block and size + len(item["text"]) > BLOCK_CHARS:

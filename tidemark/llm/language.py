@@ -22,6 +22,8 @@ from tidemark.llm.shared import read_table
 
 DIMENSIONS = 1024
 _LETTERS = 1024
+#: Kinds of runs whose vectors are held at once, and the characters that a text counts for at least in a group.
+_RUNS_AT_ONCE, _LEAST_CHARS = 16_384, 250
 UNDETERMINED = "und"
 
 
@@ -55,11 +57,16 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     lettered = letters > 0
     pairs, counts = np.unique(owner[lettered] << 30 | runs[lettered], return_counts=True)
     kinds, column = np.unique(pairs & ((1 << 30) - 1), return_inverse=True)
-    amounts = np.zeros((len(texts), len(kinds)), np.float32)
-    amounts[pairs >> 30, column] = counts
-    table = _letter_vectors()
-    bound = table[kinds >> 20] * np.roll(table, 1, 1)[kinds >> 10 & 1023] * np.roll(table, 2, 1)[kinds & 1023]
-    vectors = amounts @ bound.astype(np.float32)
+    first, second, third = (np.roll(_letter_vectors(), turn, 1) for turn in range(3))
+    by_kind = np.argsort(column, kind="stable")
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(kinds), _RUNS_AT_ONCE):
+        some = kinds[start : start + _RUNS_AT_ONCE]
+        held = by_kind[slice(*np.searchsorted(column, [start, start + len(some)], sorter=by_kind))]
+        amounts = np.zeros((len(texts), len(some)), np.float32)
+        amounts[pairs[held] >> 30, column[held] - start] = counts[held]
+        bound = first[some >> 20] * second[some >> 10 & 1023] * third[some & 1023]
+        vectors += amounts @ bound.astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -67,7 +74,7 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         languages = batch.column(1).to_pylist()
-        for first, texts in text_groups(batch.column(0).to_pylist()):
+        for first, texts in text_groups(batch.column(0).to_pylist(), least=_LEAST_CHARS):
             for language, vector in zip(languages[first:], text_vectors(texts), strict=False):
                 sums[language] = sums.get(language, 0) + vector.astype(np.float64)
     for language, total in sums.items():
@@ -103,7 +110,7 @@ def _identify(profiles: LanguageProfiles, at: int) -> Callable[[Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, scores = [], []
-            for _, texts in text_groups(batch.column(at).to_pylist()):
+            for _, texts in text_groups(batch.column(at).to_pylist(), least=_LEAST_CHARS):
                 vectors = text_vectors(texts)
                 cosines = np.concatenate([vectors @ profiles.prototypes.T, np.full((len(texts), 1), -2)], axis=1)
                 best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), len(names) - 1)
