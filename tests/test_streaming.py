@@ -10,11 +10,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from plans_text import plan_text
 from tidemark.operators.dedupe import latest_per_key
 from tidemark.operators.sessions import sessionize
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
 from tidemark.streaming.jobs import (
+    FILE_BUCKETS,
     UPSERT_COLUMNS,
     VERSION_ORDER,
     finalized_hourly_counts,
@@ -22,13 +24,19 @@ from tidemark.streaming.jobs import (
     ingest_export_stream,
     read_files,
     run_to_end,
+    stored_lines,
     stream_dedupe_event_id,
     upsert_stream,
+    upsert_versions,
 )
 from tidemark.operators.relations import building_name, set_aside_name
 from tidemark.streaming.writers import (
+    BUCKET,
+    BucketWriter,
     SwapWriter,
     append_with_batch_id,
+    create_bucketed,
+    with_bucket,
     without_replays,
 )
 from tidemark.operators.strategies import delete_insert_rows
@@ -81,7 +89,30 @@ def test_upsert_survives_a_replayed_batch(spark, ws):
     expected = latest_per_key(everything.select(*UPSERT_COLUMNS), "event_id", VERSION_ORDER)
     assert as_set(got) == as_set(expected)
     assert got.where(F.col("event_id").isNull()).count() == 2
-    assert as_set(spark.table(table)) == as_set(expected)
+    assert as_set(spark.table(table).drop(BUCKET)) == as_set(expected)
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_keys(spark, ws):
+    table = ws.table("current")
+    create_bucketed(spark, table, spark.range(40).withColumn("v", F.lit(1)), "id", 8)
+    before = set(spark.table(table).inputFiles())
+    batch = spark.createDataFrame([(3, 2), (99, 2)], "id long, v int")
+    writer = BucketWriter(table, lambda current, rows: upsert_versions(current, rows, "id", ["v"]), "upsert", "id", 8)
+    for _ in range(2):
+        writer(batch, 0)
+        assert as_set(spark.table(table).select("id", "v")) == as_set(spark.sql("SELECT id, if(id = 3, 2, 1) FROM range(40) UNION ALL SELECT 99, 2"))
+        touched = {r[BUCKET] for r in with_bucket(batch, "id", 8).collect()}
+        kept = {f for f in before if int(f.split(f"{BUCKET}=")[1].split("/")[0]) not in touched}
+        assert len(kept) >= 6 and kept == before & set(spark.table(table).inputFiles())
+
+
+def test_export_lookup_reads_only_the_arriving_files_part(spark, ws):
+    table = ws.table("lines")
+    rows = spark.range(40).select(F.concat(F.lit("f"), "id").alias("source_file"), F.col("id").alias("line_no"))
+    with_bucket(rows, "source_file", FILE_BUCKETS).write.partitionBy(BUCKET).saveAsTable(table)
+    found = stored_lines(spark, [table], rows.where("line_no = 7"))
+    assert [tuple(r) for r in found.collect()] == [("f7", 7)]
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan_text(found) or "PartitionFilters: [(key_bucket" in plan_text(found)
 
 
 def test_hourly_counts_in_update_mode_equal_batch_counts(spark, ws):

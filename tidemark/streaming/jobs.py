@@ -7,7 +7,8 @@ at any point and restarted from its checkpoint ends as an uninterrupted run.
 
 from __future__ import annotations
 
-from typing import Optional
+from functools import reduce
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.scalars import instant_to_wall_clock, wall_clock_to_instant
 from tidemark.operators.dedupe import earliest_per_key, latest_per_key
-from tidemark.operators.relations import quote_name, replace_table
+from tidemark.operators.relations import quote_name
 from tidemark.operators.sessions import sessionize
 from tidemark.operators.strategies import delete_insert_rows
 from tidemark.plans.export_load import TEXT_COLUMNS, classify_lines
@@ -23,8 +24,12 @@ from tidemark.plans.event_metrics import USER_SESSIONS_SQL
 from tidemark.plans.project import EventProject
 from tidemark.sources import EVENT_LOG_SCHEMA, EXPORT_TEXT_SCHEMA
 from tidemark.streaming.writers import (
+    BUCKET,
+    BucketWriter,
     SwapWriter,
     append_with_batch_id,
+    create_bucketed,
+    with_bucket,
     without_replays,
 )
 
@@ -110,11 +115,15 @@ def upsert_versions(current: Optional[DataFrame], batch: DataFrame, key: str, or
     return untouched.unionByName(pick(contested, key, order)).unionByName(batch.where(F.col(key).isNull()))
 
 
-def start_upsert_target(project: EventProject, name: str) -> str:
+#: Parts of the upsert target, each rewritten on its own. A large table needs so many that a micro-batch misses most.
+UPSERT_BUCKETS = 16
+
+
+def start_upsert_target(project: EventProject, name: str, buckets: int = UPSERT_BUCKETS) -> str:
     """The upsert target at the start: the feed with resends collapsed to their latest version."""
     table = project.relation(name)
     start = latest_per_key(project.source("event_log"), "event_id", VERSION_ORDER).select(*UPSERT_COLUMNS)
-    replace_table(project.spark, table, start)
+    create_bucketed(project.spark, table, start, "event_id", buckets)
     return table
 
 
@@ -127,10 +136,10 @@ def upsert_stream(project: EventProject, table: str, folder: str, checkpoint: st
     spark = project.spark
     stream = read_files(spark, folder, EVENT_LOG_SCHEMA, source=source,
                         files_per_batch=files_per_batch).select(*UPSERT_COLUMNS)
-    writer = SwapWriter(table, lambda current, batch: upsert_versions(current, batch, "event_id", VERSION_ORDER),
-                        "upsert")
+    writer = BucketWriter(table, lambda current, batch: upsert_versions(current, batch, "event_id", VERSION_ORDER),
+                          "upsert", "event_id", UPSERT_BUCKETS)
     run_to_end(stream, writer, checkpoint, tables=(table,))
-    return spark.table(table)
+    return spark.table(table).drop(BUCKET)
 
 
 def stream_events_upsert(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -249,37 +258,44 @@ def stream_user_sessions(spark: SparkSession, source_folder: str) -> DataFrame:
     )
 
 
+#: Parts of the export tables by file name.
+FILE_BUCKETS = 64
+
+
+def stored_lines(spark: SparkSession, tables: Sequence[str], batch: DataFrame) -> DataFrame:
+    """File and number of the stored lines that a line of the batch might repeat: those of the same files."""
+    files = with_bucket(batch.select("source_file").distinct(), "source_file", FILE_BUCKETS)
+    buckets = [row[BUCKET] for row in files.select(BUCKET).distinct().collect()]
+    parts = [spark.table(table).where(F.col(BUCKET).isin(buckets)).select("source_file", "line_no") for table in tables]
+    return reduce(DataFrame.unionByName, parts).join(files, "source_file", "left_semi")
+
+
 def ingest_export_stream(project: EventProject, folder: str, good_table: str, quarantine_table: str,
                          checkpoint: str, *, source: Optional[str] = None,
                          files_per_batch: Optional[int] = None) -> None:
     """Validate export files as they land; append new good lines and quarantine new bad ones.
 
     A line already stored (a file delivered again, or a replayed batch) is
-    skipped, so each line lands once.
+    skipped, so each line lands once. Both tables are split by a hash of the
+    file name, so that looking a line up reads only the arriving files' part.
     """
     spark = project.spark
     for table, cols in ((good_table, GOOD_DDL), (quarantine_table, QUARANTINE_DDL)):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}, {BUCKET} INT) USING parquet PARTITIONED BY ({BUCKET})")
     stream = read_files(spark, folder, EXPORT_TEXT_SCHEMA, source=source, files_per_batch=files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         for table in (good_table, quarantine_table):
             session.catalog.refreshTable(table)
-        judged = classify_lines(batch)
-        # A line can only repeat a stored line of the same file: look at those files only.
-        files = batch.select("source_file").distinct()
-        stored = (
-            session.table(good_table).select("source_file", "line_no")
-            .unionByName(session.table(quarantine_table).select("source_file", "line_no"))
-            .join(files, "source_file", "left_semi")
-        )
+        judged = with_bucket(classify_lines(batch), "source_file", FILE_BUCKETS)
+        stored = stored_lines(session, (good_table, quarantine_table), batch)
         # Judged once, read by both writes; a lost cached block is recomputed from the batch.
         fresh = judged.join(stored, ["source_file", "line_no"], "left_anti").persist()
         try:
-            fresh.where(F.col("reason").isNull()).select(*TEXT_COLUMNS).write.insertInto(good_table)
+            fresh.where(F.col("reason").isNull()).select(*TEXT_COLUMNS, BUCKET).write.insertInto(good_table)
             fresh.where(F.col("reason").isNotNull()).select(
-                "source_file", "line_no", *[f"raw_{c}" for c in TEXT_COLUMNS[2:]], "reason"
+                "source_file", "line_no", *[f"raw_{c}" for c in TEXT_COLUMNS[2:]], "reason", BUCKET
             ).write.insertInto(quarantine_table)
         finally:
             fresh.unpersist()
@@ -300,4 +316,4 @@ def export_folder_stream_ingest(spark: SparkSession, source_folder: str) -> Data
     good, bad = project.relation("export_events"), project.relation("export_quarantine")
     ingest_export_stream(project, source_folder, good, bad, project.ws.checkpoint("export"),
                          source="event_export_text.parquet")
-    return spark.table(good)
+    return spark.table(good).drop(BUCKET)

@@ -8,6 +8,8 @@ makes that replay harmless:
 * :class:`SwapWriter` rebuilds its table from (table, batch) and swaps it in
   together with the batch id, stored as a table property of the new table.
   A batch whose id is not newer than the recorded one is skipped.
+* :class:`BucketWriter` does the same for a table split by a hash of its key, of which
+  it rewrites only the buckets that the batch's keys fall into.
 * :func:`append_with_batch_id` appends rows tagged with their batch id; readers
   drop exact repeats, which only a replay can produce.
 """
@@ -25,6 +27,7 @@ from tidemark.operators.relations import (
     recover,
     relation_kind,
     replace_table,
+    rewrite_partitions,
     table_property,
     write_new_table,
 )
@@ -62,6 +65,57 @@ class SwapWriter:
         replace_table(spark, self.table, rows, properties=progress)
 
 
+#: The partition column of a table split by key.
+BUCKET = "key_bucket"
+
+
+def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add the bucket of each row's key; rows with a NULL key share one."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+class BucketWriter(SwapWriter):
+    """Apply each micro-batch to the buckets of its keys, exactly once per batch id.
+
+    ``apply(current, batch)`` is given the rows of these buckets and must decide each key by
+    itself. A table made by :func:`create_bucketed` remembers how many buckets it has; a
+    missing table is created with ``buckets`` of them.
+    """
+
+    def __init__(self, table: str, apply: Callable[[Optional[DataFrame], DataFrame], DataFrame],
+                 stream_name: str, key: str, buckets: int):
+        super().__init__(table, apply, stream_name)
+        self.key_column, self.buckets = key, buckets
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        recover(spark, self.table)
+        if batch_id <= self.applied_through(spark):
+            return
+        progress = {self.key: str(batch_id)}
+        if not relation_kind(spark, self.table):
+            create_bucketed(spark, self.table, self.apply(None, batch), self.key_column, self.buckets, progress)
+            return
+        buckets = int(table_property(spark, self.table, BUCKETS_PROPERTY))
+        touched = with_bucket(batch, self.key_column, buckets).select(BUCKET).distinct()
+        numbers = [row[BUCKET] for row in touched.collect()]
+        current = spark.table(self.table).where(F.col(BUCKET).isin(numbers)).drop(BUCKET)
+        rows = with_bucket(self.apply(current, batch), self.key_column, buckets)
+        listed = spark.createDataFrame([(n,) for n in numbers], f"{BUCKET} int")
+        rewrite_partitions(spark, self.table, rows, listed, properties=progress)
+
+
+BUCKETS_PROPERTY = "tidemark.buckets"
+
+
+def create_bucketed(
+    spark: SparkSession, table: str, rows: DataFrame, key: str, buckets: int, progress: Optional[dict[str, str]] = None
+) -> None:
+    """Store rows as a table split into ``buckets`` partitions by a hash of their key."""
+    properties = {BUCKETS_PROPERTY: str(buckets), **(progress or {})}
+    replace_table(spark, table, with_bucket(rows, key, buckets), partition_by=[BUCKET], properties=properties)
+
+
 def stream_progress(spark: SparkSession, table: str) -> dict[str, str]:
     """The last applied batch of every stream that writes ``table``, as table properties."""
     listed = spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()
