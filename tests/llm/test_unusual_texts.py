@@ -38,6 +38,7 @@ def edited(pick, text, edits):
 
 def test_items_that_share_a_sentence_are_all_found(monkeypatch):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 5_000)
+    monkeypatch.setattr(decontamination, "COMMON", 64)
     pick = np.random.default_rng(3)
     letters = np.array(list("abcdefghijklmnopqrstuvwxyz     "))
 

@@ -26,7 +26,7 @@ Q, LEAST_Q = 8, 4
 #: Edits allowed per character of an item. The q-gram bound needs this times Q to be below 1.
 EDIT_RATE = 0.08
 #: A q-gram that occurs more often than this in a block of the benchmark is common.
-COMMON = 64
+COMMON = 1000
 #: Shared q-grams that are counted at once.
 HITS_AT_ONCE = 2_000_000
 #: Benchmark characters searched for in one pass over the documents.
@@ -175,8 +175,10 @@ def _rows_with_counts(rows: np.ndarray, times: np.ndarray | None = None) -> tupl
     rows[:, 2] += 1
     high = rows.max(axis=0) + 1
     keys = (rows[:, 0] * high[1] + rows[:, 1]) * high[2] + rows[:, 2]
-    kept, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    if times is not None:
+    if times is None:
+        kept, counts = np.unique(keys, return_counts=True)
+    else:
+        kept, place = np.unique(keys, return_inverse=True)
         counts = np.bincount(place, times).astype(np.int64)
     rest, third = np.divmod(kept, high[2])
     return np.stack([*np.divmod(rest, high[1]), third - 1], 1), counts
