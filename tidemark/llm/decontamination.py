@@ -99,12 +99,13 @@ class BenchmarkIndex:
         self.grams = every[order]
         self.owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.places = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        # An item keeps sharing its rare q-grams, less than the common ones fewer than it needs.
+        # An item can do without its common q-grams if it must share q others: one less may reach
+        # over the edge of a sentence that many items have.
         _, kind, times = np.unique(self.grams, return_inverse=True, return_counts=True)
         common = times[kind] > COMMON
         shared = np.bincount(self.owners[common], minlength=len(grams))
-        spared = shared < self.needed
-        self.burdened = ~spared & (self.sizes > q)
+        spared = (shared > 0) & (self.needed - shared >= q)
+        self.burdened = (shared > 0) & ~spared & (self.sizes > q)
         self.needed = self.needed - np.where(spared, shared, 0)
         kept = ~(common & spared[self.owners])
         self.grams, self.owners, self.places = self.grams[kept], self.owners[kept], self.places[kept]
