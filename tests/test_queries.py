@@ -11,10 +11,10 @@ import pytest
 
 from expected_sql import assert_same_rows
 from tidemark.operators.strategies import DuplicateBatchKey
-from tidemark.plans import catalog, change_tracking, event_metrics, export_load, incremental_jobs, model_jobs
+from tidemark.plans import catalog, change_tracking, event_metrics, export_load, incremental_jobs, model_jobs, upkeep_jobs
 from tidemark.streaming import jobs as streaming_jobs
 
-MODULES = [model_jobs, incremental_jobs, event_metrics, export_load, catalog, change_tracking, streaming_jobs]
+MODULES = [model_jobs, incremental_jobs, event_metrics, export_load, catalog, change_tracking, upkeep_jobs, streaming_jobs]
 
 
 def paired_jobs():

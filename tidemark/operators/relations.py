@@ -263,6 +263,9 @@ def replace_table(
 #: In a table of rewritten partitions: true for a row, false for the record that a partition is rewritten.
 ROW_FLAG = "__tm_row"
 
+#: Property of such a table: each partition shall become one file, however large.
+ONE_FILE = {"one_file_per_partition": "true"}
+
 
 def rewrite_partitions(
     spark: SparkSession, name: str, rows: DataFrame, touched: DataFrame, *, properties: Properties = None
@@ -295,10 +298,11 @@ def finish_rewrite(spark: SparkSession, name: str) -> None:
     location = next(
         row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect() if row["col_name"] == "Location"
     )
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {quote_name(pending)}").collect()}
+    content = staged.where(ROW_FLAG).drop(ROW_FLAG)
+    gathered = content.repartition(*columns) if ONE_FILE.items() <= properties.items() else content.hint("rebalance", *columns)
     (
-        staged.where(ROW_FLAG).drop(ROW_FLAG)
-        .hint("rebalance", *columns)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+        gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
         .parquet(location)
     )
     filled = [partition_spec(row, columns) for row in touched if row["filled"]]
@@ -307,8 +311,7 @@ def finish_rewrite(spark: SparkSession, name: str) -> None:
         spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {' '.join(filled)}")
     if emptied:
         spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS {', '.join(emptied)}")
-    kept = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {quote_name(pending)}").collect()}
-    kept = {key: value for key, value in kept.items() if key.startswith("tidemark.")}
+    kept = {key: value for key, value in properties.items() if key.startswith("tidemark.")}
     if kept:
         set_table_properties(spark, name, kept)
     spark.catalog.refreshTable(name)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.scalars import wall_clock_micros
-from tidemark.functions.json_fields import integer_field, number_field, parse_object, string_field
+from tidemark.functions.json_fields import integer_field, last_members, number_field, parse_object, string_field
+from tidemark.operators.asof import latest_before
 from tidemark.operators.dedupe import latest_per_key
 from tidemark.operators.sessions import sessionize
 from tidemark.plans.project import EventProject
@@ -319,12 +320,39 @@ def conversion_funnel(spark: SparkSession, source_folder: str) -> DataFrame:
     )
 
 
+PURCHASE_ATTRIBUTION_SQL = f"""
+WITH e AS ({DEDUPE_EVENT_RESENDS_SQL}),
+j AS (
+  SELECT user_id, event_time, event_properties AS p FROM e
+  WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND json_valid(event_properties)),
+r AS (
+  SELECT user_id, event_time AS referred_at, max(p ->> '$.referrer') AS referrer FROM j
+  WHERE json_type(p) = 'OBJECT' AND json_type(p, '$.referrer') = 'VARCHAR' AND p ->> '$.referrer' <> '' GROUP BY 1, 2)
+SELECT e.event_id, e.user_id, e.event_time, e.revenue, r.referrer, r.referred_at
+FROM e ASOF LEFT JOIN r ON e.user_id = r.user_id AND e.event_time >= r.referred_at
+WHERE e.event_type = 'purchase'
+"""
+
+
+def purchase_attribution(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Every purchase with the referrer that its user last came from, and when.
+
+    A referral is any event whose properties name a referrer. It counts from its own time on,
+    however long ago; of several at the same time, the greatest referrer counts.
+    """
+    events = dedupe_event_resends(spark, source_folder)
+    purchases = events.where(F.col("event_type") == "purchase").select("event_id", "user_id", "event_time", "revenue")
+    # JSON may spell a name with escapes; other texts without the word need no parsing.
+    named = events.where(F.contains("event_properties", F.lit("referrer")) | F.contains("event_properties", F.lit("\\")))
+    referrer = string_field(parse_object("event_properties"), "referrer").alias("referrer")
+    referrals = named.select("user_id", referrer, F.col("event_time").alias("referred_at"))
+    return latest_before(purchases, referrals.where("referrer != ''"), "user_id", "event_time", "referred_at")
+
+
 def event_property_inventory(spark: SparkSession, source_folder: str) -> DataFrame:
     """Which JSON properties each event type carries, with their value types and row counts."""
     events = EventProject(spark, source_folder, "properties").source("event_log")
-    parsed = events.select("event_type", parse_object("event_properties").alias("v"))
-    members = parsed.where(F.schema_of_variant("v").startswith("OBJECT")).select("event_type", F.to_json("v").alias("text"))
-    members = members.select("event_type", F.explode(F.from_json("text", "map<string,variant>")).alias("property", "value"))
+    members = events.select("event_type", F.inline(last_members(parse_object("event_properties"))).alias("property", "value"))
     kind = F.schema_of_variant("value")
     named = (
         F.when(F.col("value").isNull() | (kind == "VOID"), "null")
