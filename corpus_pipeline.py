@@ -19,10 +19,21 @@ from tidemark.llm.personal_data import find_personal_data, mask_spans
 from tidemark.llm.shared import read_table, stored
 
 
+#: A text of so many characters must be more like some language than chance explains: unrelated
+#: vectors of 1,024 dimensions rarely have a cosine above 0.1, three standard deviations.
+JUDGED_CHARS, LEAST_SCORE = 200, 0.1
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: those that are NULL, empty or have no letter."""
+    """Drop documents in none of the languages that the labelled documents are written in.
+
+    Those are NULL, empty, without a letter, or unlike every language, as are other scripts and
+    dumps of digits. A text too short to tell is kept if it has a letter. If no document is
+    labelled, no language is known and nothing is kept.
+    """
     found = identify_languages(docs, learn_profiles(docs), keep=docs.columns)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    known = (F.col("lang_pred") != UNDETERMINED) & ((F.length("text") < JUDGED_CHARS) | (F.col("score") >= LEAST_SCORE))
+    return found.where(known).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
