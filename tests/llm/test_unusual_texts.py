@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import resource
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -70,3 +71,17 @@ def test_templated_benchmark_takes_little_memory():
     before = peak_mb()
     found = [match[:2] for index in indexes for match in index.matches(codes, starts)]
     assert found == [(0, 7)] and peak_mb() - before < 1000
+
+
+def test_texts_with_very_many_kinds_of_runs_need_little_memory():
+    letters = np.array([c for c in map(chr, range(0x100, 0x500)) if c.isalpha() and c.lower() == c])
+    texts = ["".join(row) for row in np.random.default_rng(3).choice(letters, (1000, 200))]
+    language.text_vectors(texts[:1])
+    tracemalloc.start()
+    try:
+        vectors = language.text_vectors(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(vectors[:2], language.text_vectors(texts[:2]), atol=1e-6)
+    assert peak < 64e6

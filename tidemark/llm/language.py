@@ -23,7 +23,7 @@ from tidemark.llm.shared import read_table
 DIMENSIONS = 1024
 _LETTERS = 1024
 #: Kinds of runs whose vectors are held at once, and the characters that a text counts for at least in a group.
-_RUNS_AT_ONCE, _LEAST_CHARS = 16_384, 250
+_RUNS_AT_ONCE, _LEAST_CHARS = 2_048, 250
 UNDETERMINED = "und"
 
 
