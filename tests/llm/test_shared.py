@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import likely_with_keys, without_keys
+from tidemark.operators.key_filter import likely_with_keys, without_keys
 
 
 def _rows(spark):

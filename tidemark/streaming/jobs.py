@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.scalars import instant_to_wall_clock, wall_clock_to_instant
 from tidemark.operators.dedupe import earliest_per_key, latest_per_key
+from tidemark.operators.key_filter import likely_with_keys, without_keys
 from tidemark.operators.relations import quote_name
 from tidemark.operators.sessions import sessionize
 from tidemark.operators.strategies import delete_insert_rows
@@ -104,14 +105,15 @@ def upsert_versions(current: Optional[DataFrame], batch: DataFrame, key: str, or
                     keep: str = "latest") -> DataFrame:
     """Rows after applying a batch: one version per non-NULL key, NULL-key rows all added.
 
-    Only keys present in the batch are re-decided; other rows pass through.
+    Only keys present in the batch are re-decided; other rows pass through, most without being moved.
     """
     pick = latest_per_key if keep == "latest" else earliest_per_key
     if current is None:
         return pick(batch, key, order)
     batch_keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-    untouched = current.join(batch_keys, key, "left_anti")
-    contested = current.join(batch_keys, key, "left_semi").unionByName(batch.where(F.col(key).isNotNull()))
+    untouched = without_keys(current, batch_keys, key)
+    held = likely_with_keys(current, batch_keys, key).join(batch_keys, key, "left_semi")
+    contested = held.unionByName(batch.where(F.col(key).isNotNull()))
     return untouched.unionByName(pick(contested, key, order)).unionByName(batch.where(F.col(key).isNull()))
 
 
