@@ -6,9 +6,11 @@ import resource
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from plans_text import plan_text
 
-from tidemark.llm import decontamination, language
+from tidemark.llm import decontamination, language, ngram_join
 
 
 def peak_mb():
@@ -85,3 +87,23 @@ def test_texts_with_very_many_kinds_of_runs_need_little_memory():
         tracemalloc.stop()
     assert np.allclose(vectors[:2], language.text_vectors(texts[:2]), atol=1e-6)
     assert peak < 64e6
+
+
+def test_long_texts_leave_python_tasks_in_small_parts():
+    texts = ["alpha beta gamma " * 10_000, "delta epsilon " * 10_000, None, "zeta"]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "text": texts})
+    profiles = language.LanguageProfiles(("en",), language.text_vectors(["alpha beta"]))
+    found = list(language._identify(profiles, 1, 2)(iter([batch])))
+    assert [part.column(0).to_pylist() for part in found] == [[1], [2, 3, 4]]
+    assert [text for part in found for text in part.column(1).to_pylist()] == texts
+    signatures = [ngram_join._signature(grams) for grams in ngram_join.gram_sets([text or "" for text in texts], 2)]
+    sets = list(ngram_join._sets(2)(iter([batch.append_column("signature", pa.array(signatures, pa.binary()))])))
+    assert [part.column("id").to_pylist() for part in sets] == [[1], [2, 3, 4]]
+
+
+def test_a_kept_text_is_sent_to_python_once(spark):
+    profiles = language.LanguageProfiles(("en",), language.text_vectors(["alpha beta"]))
+    docs = spark.createDataFrame([(1, "alpha", "x"), (2, None, "y")], "doc_id long, text string, source string")
+    found = language.identify_languages(docs, profiles, keep=docs.columns)
+    assert "_text" not in plan_text(found)
+    assert [tuple(row)[:4] for row in found.orderBy("doc_id").collect()] == [(1, "alpha", "x", "en"), (2, None, "y", "und")]

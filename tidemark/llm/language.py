@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import code_points, letter_table, lower_table, text_groups
+from tidemark.llm.arrays import code_points, each_text, letter_table, lower_table, text_groups
 from tidemark.llm.shared import read_table
 
 DIMENSIONS = 1024
@@ -74,7 +74,7 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         languages = batch.column(1).to_pylist()
-        for first, texts in text_groups(batch.column(0).to_pylist(), least=_LEAST_CHARS):
+        for first, texts in text_groups(each_text(batch.column(0)), least=_LEAST_CHARS):
             for language, vector in zip(languages[first:], text_vectors(texts), strict=False):
                 sums[language] = sums.get(language, 0) + vector.astype(np.float64)
     for language, total in sums.items():
@@ -104,23 +104,20 @@ def learn_profiles(documents: DataFrame, *, text: str = "text", language: str =
     return LanguageProfiles(languages, prototypes.astype(np.float32))
 
 
-def _identify(profiles: LanguageProfiles, at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _identify(profiles: LanguageProfiles, at: int, keep: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = np.array([*profiles.languages, UNDETERMINED], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, scores = [], []
-            for _, texts in text_groups(batch.column(at).to_pylist(), least=_LEAST_CHARS):
+            for first, texts in text_groups(each_text(batch.column(at)), least=_LEAST_CHARS):
                 vectors = text_vectors(texts)
                 cosines = np.concatenate([vectors @ profiles.prototypes.T, np.full((len(texts), 1), -2)], axis=1)
                 best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), len(names) - 1)
-                found.extend(names[best])
-                scores.extend(np.clip(cosines[np.arange(len(texts)), best], 0, 1).astype(float))
-            kept = [batch.column(i) for i in range(batch.num_columns) if i != at]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                [*(str(i) for i in range(len(kept))), "lang_pred", "score"],
-            )
+                scores = np.clip(cosines[np.arange(len(texts)), best], 0, 1).astype(float)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(first, len(texts)).columns[:keep], pa.array(names[best], pa.string()), pa.array(scores)],
+                    [*(str(i) for i in range(keep)), "lang_pred", "score"],
+                )
 
     return run
 
@@ -130,10 +127,13 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, *, text
 
     A NULL text, one without letters, and any text when no language was learned are ``und``
     with score 0. Of languages with equal cosines the first in alphabetical order is taken.
+
+    A text that is kept is sent to the Python tasks once, not once more to be judged.
     """
-    rows = documents.select(*(F.col(f"`{c}`") for c in keep), F.col(text).alias("_text"))
-    schema = ", ".join(f"`{i}` {field.dataType.simpleString()}" for i, field in enumerate(rows.schema.fields[:-1]))
-    found = rows.mapInArrow(_identify(profiles, len(keep)), f"{schema}, lang_pred string, score double")
+    at = keep.index(text) if text in keep else len(keep)
+    rows = documents.select(*(F.col(f"`{c}`") for c in keep), *([F.col(text).alias("_text")] if at == len(keep) else []))
+    schema = ", ".join(f"`{i}` {field.dataType.simpleString()}" for i, field in enumerate(rows.schema.fields[: len(keep)]))
+    found = rows.mapInArrow(_identify(profiles, at, len(keep)), f"{schema}, lang_pred string, score double")
     return found.toDF(*keep, "lang_pred", "score")
 
 
