@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from plans_text import plan_text
 
 from tidemark.operators.incremental import incremental
 from tidemark.operators.strategies import (
@@ -58,6 +59,28 @@ def test_merge_refuses_repeated_matching_key(spark):
         check_merge_batch(t, s, ["k"])
 
 
+@pytest.mark.parametrize("keys", [["k"], ["k", "k2"]])
+@pytest.mark.parametrize("rows", [merge_rows, delete_insert_rows])
+def test_large_batch_is_looked_up_without_sorting_the_target(spark, rows, keys):
+    t, s = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(BATCH, SCHEMA)
+    check_merge_batch(t, s, keys, large=True)
+    found = rows(t, s, keys, large=True)
+    assert values(found) == values(rows(t, s, keys))
+    assert "ShuffledHashJoin" in plan_text(found) and "Sort" not in plan_text(found, "simple")
+    with pytest.raises(DuplicateBatchKey):
+        check_merge_batch(t, s.unionByName(s), keys[:1], large=True)
+
+
+def test_a_load_of_many_rows_is_joined_as_a_large_batch(spark, ws, monkeypatch):
+    seen = []
+    monkeypatch.setattr("tidemark.operators.incremental.LARGE_BATCH", len(BATCH) - 1)
+    monkeypatch.setattr("tidemark.operators.partitions.merge_rows", lambda *a: seen.append(a[-1]) or merge_rows(*a))
+    name = ws.table("large_batch")
+    incremental(spark, name, spark.createDataFrame(TARGET, SCHEMA), partition_by=["k2"])
+    loaded = incremental(spark, name, spark.createDataFrame(BATCH, SCHEMA), unique_key="k").table(spark)
+    assert values(loaded) == ["new1", "new2", "new2", "new4x", "new4y", "newN", "old3", "oldN"] and seen == [True]
+
+
 def test_merge_null_value_overwrites(spark):
     t = spark.createDataFrame(TARGET, SCHEMA)
     s = spark.createDataFrame([(3, "a", None)], SCHEMA)

@@ -17,7 +17,7 @@ from tidemark.operators.incremental import stage_batch as stage
 from tidemark.operators.marks import current_mark, high_water_mark as newer_rows
 from tidemark.operators.marks import past_mark, typed_literal
 from tidemark.operators.relations import replace_table
-from tidemark.operators.strategies import check_merge_batch, merge_rows
+from tidemark.operators.strategies import LARGE_BATCH, check_merge_batch, merge_rows
 from tidemark.operators.strategies import align_to_target as align
 from tidemark.plans.project import (
     FIRST_LOAD_AT,
@@ -263,8 +263,9 @@ def stage_batch(spark: SparkSession, source_folder: str) -> DataFrame:
     staged = stage(spark, target, batch)
     try:
         aligned = align(staged.frame, current.schema)
-        check_merge_batch(current, aligned, ["event_id"])
-        replace_table(spark, target, merge_rows(current, aligned, ["event_id"]))
+        large = staged.rows > LARGE_BATCH
+        check_merge_batch(current, aligned, ["event_id"], large)
+        replace_table(spark, target, merge_rows(current, aligned, ["event_id"], large))
         staged.frame.write.format("parquet").saveAsTable(project.relation("load_log"))
     finally:
         drop_staged(spark, target)
