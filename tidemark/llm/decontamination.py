@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import code_points, lower_table, text_groups
-from tidemark.llm.shared import checkpointed, read_table
+from tidemark.llm.shared import checkpointed, map_batches, read_table
 
 #: The largest q, and the smallest one tried to do without common q-grams.
 Q, LEAST_Q = 8, 4
@@ -242,12 +242,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, item_id long, start long, stop long, edits long"
     items = benchmark.where(F.length("text") > 0).select("item_id", "text")
-    found = spark.createDataFrame([], schema)
+    none = [F.lit(None).cast("long").alias(name) for name in ("item_id", "start", "stop", "edits")]
+    found = rows.where(F.lit(False)).select("key", *none)
     block, size = [], 0
 
     def search() -> DataFrame:
         indexes = spark.sparkContext.broadcast(benchmark_indexes(block))
-        matches = checkpointed(rows.mapInArrow(_search(indexes, 1), schema))
+        matches = checkpointed(map_batches(rows, _search(indexes, 1), schema))
         indexes.destroy()
         return matches
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import code_points, each_text, letter_table, lower_table, text_groups
-from tidemark.llm.shared import read_table
+from tidemark.llm.shared import map_batches, read_table
 
 DIMENSIONS = 1024
 _LETTERS = 1024
@@ -91,7 +91,7 @@ def learn_profiles(documents: DataFrame, *, text: str = "text", language: str =
     """
     labelled = documents.select(F.col(text), F.col(language)).where(F.col(language).isNotNull() & F.col(text).isNotNull())
     sums = (
-        labelled.mapInArrow(_bundle, "language string, dimension int, total double")
+        map_batches(labelled, _bundle, "language string, dimension int, total double")
         .groupBy("language", "dimension")
         .agg(F.sum("total").alias("total"))
         .collect()
@@ -133,7 +133,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, *, text
     at = keep.index(text) if text in keep else len(keep)
     rows = documents.select(*(F.col(f"`{c}`") for c in keep), *([F.col(text).alias("_text")] if at == len(keep) else []))
     schema = ", ".join(f"`{i}` {field.dataType.simpleString()}" for i, field in enumerate(rows.schema.fields[: len(keep)]))
-    found = rows.mapInArrow(_identify(profiles, at, len(keep)), f"{schema}, lang_pred string, score double")
+    found = map_batches(rows, _identify(profiles, at, len(keep)), f"{schema}, lang_pred string, score double")
     return found.toDF(*keep, "lang_pred", "score")
 
 

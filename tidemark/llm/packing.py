@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import read_table, stored
+from tidemark.llm.shared import map_batches, read_table, stored
 
 #: Ends every document.
 END_ID = 1
@@ -142,14 +142,15 @@ def pack(documents: DataFrame, vocabulary_file: str, *, key: str = "doc_id", tex
     keyed = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = keyed.schema["key"].dataType.simpleString()
     tokenized = stored(
-        keyed.mapInArrow(_tokenize(ranks, kind), f"key {key_type}, part int, start long, tokens long, ids binary"),
+        map_batches(keyed, _tokenize(ranks, kind), f"key {key_type}, part int, start long, tokens long, ids binary"),
         "tokens",
     )
     totals = tokenized.groupBy("part").agg(F.max(F.col("start") + F.col("tokens")).alias("total"))
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     placed = tokenized.join(F.broadcast(bases), "part").select("key", (F.col("base") + F.col("start")).alias("place"), "ids")
-    return placed.mapInArrow(
+    return map_batches(
+        placed,
         _cut(length, kind),
         f"key {key_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     ).withColumnRenamed("key", key)
